@@ -40,3 +40,29 @@ def checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", default)
     spark.sparkContext.setCheckpointDir(default)
     return default
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Jobs that run pandas functions inside tasks need the package on every
+    executor.  When it is not installed there, the driver zips it and hands it
+    to ``SparkContext.addPyFile``, which distributes it with the job.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="changerelay-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "changerelay"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
