@@ -26,22 +26,33 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Lineage is cut by writing there, never to a machine-local folder.  A
-    ``default`` is only used (and then set) when the session names none, as in
-    tests on a single machine.
+    Lineage is cut by writing there, never to a machine-local folder.  When the
+    session names none, ``default`` is set and used; without a default, a
+    session on a local master (a single machine, as in tests) gets a fresh
+    folder, and any other session is refused.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if default is None:
-        raise ValueError("spark.checkpoint.dir is not set and no default folder was given")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for this cluster")
+        import tempfile
+
+        default = tempfile.mkdtemp(prefix="changerelay-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", default)
     spark.sparkContext.setCheckpointDir(default)
     return default
 
 
+def scratch_location(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's written tables, inside the shared checkpoint folder."""
+    import os
+    import uuid
+
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 _SHIPPED: set[int] = set()
 
 
