@@ -23,7 +23,7 @@ kept AS (
     ON m.company_id = n.company_id AND m.batch_no = n.batch_no AND m.table_uid = n.table_uid
    AND m.k = lower(rtrim(n.primary_key, ' '))
    AND n.primary_key IS NOT NULL AND rtrim(n.primary_key, ' ') <> ''
-  WHERE NOT (m.mx IS NOT NULL AND n.origin_seq < m.mx)
+  WHERE NOT coalesce(m.mx IS NOT NULL AND n.origin_seq < m.mx, false)
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY company_id, batch_no
     ORDER BY origin_seq ASC NULLS FIRST, change_uid) AS INTEGER) AS pos

@@ -20,7 +20,7 @@ key_max AS (
   GROUP BY company_id, table_uid, lower(rtrim(primary_key, ' '))
 ),
 flagged AS (
-  SELECT c.*, (m.mx IS NOT NULL AND c.origin_seq < m.mx) AS superseded
+  SELECT c.*, coalesce(m.mx IS NOT NULL AND c.origin_seq < m.mx, false) AS superseded
   FROM claimed c
   LEFT JOIN key_max m
     ON m.company_id = c.company_id AND m.table_uid = c.table_uid

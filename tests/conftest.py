@@ -27,9 +27,9 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def sf_dir():
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf_dir(request):
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="session")
