@@ -95,11 +95,13 @@ def resequence(rows: DataFrame, last_seq: int) -> DataFrame:
     per-batch count table gives each batch its offset (a running total), and
     rows are numbered within their batch.
     """
-    counts = rows.groupBy("received_at", "batch_id").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("received_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("batch_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = Window.partitionBy("batch_id").orderBy(F.col("origin_seq").asc_nulls_first(), F.col("pos"))
     numbered = rows.withColumn("_local", F.row_number().over(local))
+    # Counted from the numbered rows, which are already partitioned by batch,
+    # so the new rows are computed once and both branches share one shuffle.
+    counts = numbered.groupBy("batch_id", "received_at").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("received_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("batch_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(offsets, "batch_id", "inner")
             .withColumn("central_seq", (F.lit(last_seq) + F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_offset", "_local"))
