@@ -58,7 +58,13 @@ class Job:
 
 
 def sql_path(name: str) -> str:
-    return os.path.join(os.path.dirname(__file__), f"{name}.sql")
+    """The oracle SQL file of a job: beside its code in ``plans/`` or ``streaming/``."""
+    here = os.path.dirname(__file__)
+    for folder in (here, os.path.join(os.path.dirname(here), "streaming")):
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            return path
+    return os.path.join(here, f"{name}.sql")
 
 
 def read_sql(name: str) -> str:
