@@ -113,8 +113,6 @@ def run_uid_of(batch_id: Column) -> Column:
 
 def run_log(outcomes: DataFrame, sync_iface: DataFrame, run_codes, now: Column) -> DataFrame:
     """One run row per batch of valid JSON (error_id 1 or 2) with its outcome."""
-    from changerelay.schemas import RUN_FAILED as _FAILED
-
     logged = outcomes.where(F.col("error_id").isin(ACCEPTED, FAILED))
     j = logged.join(F.broadcast(sync_iface.select("company_id", "interface_uid")), "company_id", "left")
     status_uid = F.lit(None).cast("string")
@@ -123,7 +121,7 @@ def run_log(outcomes: DataFrame, sync_iface: DataFrame, run_codes, now: Column)
     return j.select(
         run_uid_of(F.col("batch_id")).alias("run_uid"), "batch_id", "interface_uid", "branch_uid", "station_uid",
         status_uid.alias("run_status_uid"),
-        F.when(F.col("run_status") == _FAILED, F.col("error_message")).alias("error_message"),
+        F.when(F.col("run_status") == RUN_FAILED, F.col("error_message")).alias("error_message"),
         F.lit(0).cast("int").alias("create_user_id"),
         now.alias("create_date"))
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from changerelay.operators import controller as C
 from changerelay.operators import export as ex
 from changerelay.plans.context import DEFAULT_NOW, Job
-from changerelay.schemas import CHANGE_COLUMNS
 
 
 def settings(job: Job) -> DataFrame:
@@ -85,13 +84,22 @@ def adaptive_claim(job: Job, sizes: DataFrame, size_cap: int) -> DataFrame:
             .drop("_rank", "batch_size"))
 
 
+def adaptive_export_tick(job: Job, span: int = C.DEFAULT_SPAN, now: dt.datetime = DEFAULT_NOW):
+    """One export tick where each company's batch size is its link's current size.
+
+    Returns an ``ExportTick`` (batch, new outbox, audit, status updates), as the
+    fixed-size export does; offline links and companies without a link send nothing.
+    """
+    from changerelay.plans.export import export_tick
+
+    cfg = settings(job)
+    cap = int(cfg.agg(F.max("max_count")).first()[0] or 0)
+    sizes = gate(state(job, span)).where(F.col("company_id").isNotNull())
+    flagged = ex.superseded_flag(adaptive_claim(job, sizes, cap))
+    return export_tick(job, cap, now, flagged=flagged)
+
+
 def adaptive_export(spark: SparkSession, folder: str, span: int = C.DEFAULT_SPAN,
                     now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Export where each company's batch size is its link's current adaptive size."""
-    job = Job(spark, folder)
-    cfg = settings(job)
-    cap = cfg.agg(F.max("max_count")).first()[0] or 0
-    sizes = gate(state(job, span)).where(F.col("company_id").isNotNull())
-    claimed = adaptive_claim(job, sizes, int(cap))
-    batch = ex.send_position(ex.survivors(ex.superseded_flag(claimed)))
-    return batch.select(*CHANGE_COLUMNS, "company_id", "pos")
+    return adaptive_export_tick(Job(spark, folder), span, now).batch

@@ -12,11 +12,10 @@ import datetime as dt
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changerelay.operators import export as ex
 from changerelay.operators import wire
-from changerelay.plans.context import DEFAULT_NOW, Job, now_lit, tick_text
+from changerelay.plans.context import DEFAULT_NOW, Job, now_lit
 from changerelay.plans.export import export_batch_ids, export_tick
 from changerelay.plans.handshake import handshake_tick
 from changerelay.plans.ingest import ingest_tick, last_central_seq
@@ -66,6 +65,8 @@ class CycleResult(NamedTuple):
     runs: DataFrame
     audit: DataFrame
     envelopes: DataFrame
+    export_updates: DataFrame     # (change_uid, new_status_uid) set by the export
+    handshake_updates: DataFrame  # (change_uid, new_status_uid) set by the handshake
 
 
 def replication_round(job: Job, batch_size: int = N, missing_status: int = 1,
@@ -82,7 +83,18 @@ def replication_round(job: Job, batch_size: int = N, missing_status: int = 1,
     centre = inbox.select("change_uid", "central_seq", "status_uid").unionByName(
         ingested.appended.select("change_uid", "central_seq", "status_uid"))
     shaken = handshake_tick(job, exported.outbox, centre, batch_size, missing_status, now)
-    return CycleResult(shaken.outbox, ingested.appended, ingested.runs, ingested.audit, envelopes)
+    return CycleResult(shaken.outbox, ingested.appended, ingested.runs, ingested.audit, envelopes,
+                       exported.updates, shaken.updates)
+
+
+def write_replication_round(result: CycleResult, location: str, now: dt.datetime = DEFAULT_NOW) -> None:
+    """Store a round: delivered envelopes, central appends with runs and audit, and both status steps."""
+    from changerelay.plans import store
+
+    status = store.status_rows(result.export_updates, store.EXPORT_STEP).unionByName(
+        store.status_rows(result.handshake_updates, store.HANDSHAKE_STEP))
+    store.store_tick({"envelopes": result.envelopes, "appended": result.appended, "audit": result.audit,
+                      "status": status, "runs": result.runs}, location, store.tick_name(now), last=("runs",))
 
 
 def replication_cycle(spark: SparkSession, folder: str, batch_size: int = N, missing_status: int = 1,
@@ -95,5 +107,3 @@ def replication_cycle(spark: SparkSession, folder: str, batch_size: int = N, mis
     return result.outbox.select("change_uid", "status_uid")
 
 
-__all__ = ["changelog_scan", "batch_encode", "batch_deliver", "replication_cycle", "replication_round",
-           "encode_batches", "tick_text", "F"]

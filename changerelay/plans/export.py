@@ -13,7 +13,7 @@ from changerelay.operators import export as ex
 from changerelay.operators.runs import latest_open_run as _latest_open_run
 from changerelay.operators.runs import sync_interface as _sync_interface
 from changerelay.plans.context import DEFAULT_NOW, Job, now_lit, tick_text
-from changerelay.schemas import CHANGE_COLUMNS, MARK_SENT, READY_TO_SEND
+from changerelay.schemas import CHANGE_COLUMNS, READY_TO_SEND
 
 N = ex.DEFAULT_BATCH_SIZE
 
@@ -28,8 +28,8 @@ def claimed_batches(job: Job, batch_size: int = N, status: int = READY_TO_SEND)
     return ex.claim(ready, batch_size)
 
 
-def flagged_batches(job: Job, batch_size: int = N) -> DataFrame:
-    return ex.superseded_flag(claimed_batches(job, batch_size))
+def flagged_batches(job: Job, batch_size: int = N, case_sensitive: bool = False) -> DataFrame:
+    return ex.superseded_flag(claimed_batches(job, batch_size), case_sensitive=case_sensitive)
 
 
 def company_scope(spark: SparkSession, folder: str, company_id: int | None = None) -> DataFrame:
@@ -55,9 +55,13 @@ def export_select(spark: SparkSession, folder: str, batch_size: int = N) -> Data
     return claimed_batches(Job(spark, folder), batch_size)
 
 
-def superseded_changes(spark: SparkSession, folder: str, batch_size: int = N) -> DataFrame:
-    """Every claimed change, flagged when a newer version of its key is in the same batch."""
-    flagged = flagged_batches(Job(spark, folder), batch_size)
+def superseded_changes(spark: SparkSession, folder: str, batch_size: int = N,
+                       case_sensitive: bool = False) -> DataFrame:
+    """Every claimed change, flagged when a newer version of its key is in the same batch.
+
+    Keys compare without trailing spaces and case; ``case_sensitive`` keeps case apart.
+    """
+    flagged = flagged_batches(Job(spark, folder), batch_size, case_sensitive)
     return flagged.select("change_uid", "company_id", "table_uid", "primary_key", "origin_seq", "superseded")
 
 
@@ -82,25 +86,51 @@ class ExportTick(NamedTuple):
     batch: DataFrame      # survivors with company_id and pos, statuses as before the claim
     outbox: DataFrame     # the whole outbox after the tick
     audit: DataFrame      # audit rows of the survivors under their company's open run
+    updates: DataFrame    # (change_uid, new_status_uid) of every claimed change
 
 
 def export_tick(job: Job, batch_size: int = N, now: dt.datetime = DEFAULT_NOW,
-                flagged: DataFrame | None = None) -> ExportTick:
-    """Claim, compact, mark and audit one export tick for every company."""
+                flagged: DataFrame | None = None, case_sensitive: bool = False) -> ExportTick:
+    """Claim, compact, mark and audit one export tick for every company.
+
+    ``flagged`` may supply an already claimed and flagged batch (as the
+    adaptive export does); ``batch_size`` then only bounds its size.
+    """
     if flagged is None:
-        flagged = flagged_batches(job, batch_size)
+        flagged = flagged_batches(job, batch_size, case_sensitive)
     batch = ex.send_position(ex.survivors(flagged))
     updates = ex.claim_outcome_status(flagged, job.codes)
     outbox = ex.apply_status_updates(_outbox(job), updates, job.claim_bound(batch_size))
     open_runs = _latest_open_run(job.table("tracking_runs"), job.dim("interfaces"), job.type_codes, job.run_codes)
     audit = ex.export_audit(batch, open_runs, now_lit(now), tick_text(now))
-    return ExportTick(batch.select(*CHANGE_COLUMNS, "company_id", "pos"), outbox, audit)
+    return ExportTick(batch.select(*CHANGE_COLUMNS, "company_id", "pos"), outbox, audit, updates)
+
+
+def write_export_tick(tick: ExportTick, location: str, now: dt.datetime = DEFAULT_NOW) -> None:
+    """Store a tick: envelopes per company, the status changes and the audit rows.
+
+    The claimed batch is written first and read back, so every output of the
+    tick comes from the same claim even if a task is retried.
+    """
+    from changerelay.operators import wire
+    from changerelay.plans import store
+
+    label = store.tick_name(now)
+    store.store_tick({"batch": tick.batch}, location, label)
+    spark = tick.batch.sparkSession
+    batch = spark.read.parquet(f"{location}/batch/tick={label}")
+    envelopes = export_batch_ids(wire.encode_changes(batch, ["company_id"]), now)
+    store.store_tick({
+        "envelopes": envelopes.select("batch_id", "company_id", "items", "payload"),
+        "audit": tick.audit,
+        "status": store.status_rows(tick.updates, store.EXPORT_STEP),
+    }, location, label)
 
 
 def export_batch(spark: SparkSession, folder: str, batch_size: int = N,
-                 now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+                 now: dt.datetime = DEFAULT_NOW, case_sensitive: bool = False) -> DataFrame:
     """What every company sends next: claimed survivors in send order (flagship job)."""
-    return export_tick(Job(spark, folder), batch_size, now).batch
+    return export_tick(Job(spark, folder), batch_size, now, case_sensitive=case_sensitive).batch
 
 
 def status_mark(spark: SparkSession, folder: str, batch_size: int = N) -> DataFrame:
@@ -176,5 +206,5 @@ __all__ = [
     "company_scope", "status_filter", "status_resolve", "export_select", "superseded_changes",
     "duplicate_keys", "drop_superseded", "batch_order", "export_batch", "status_mark", "export_audit",
     "latest_open_run", "sync_interface", "backlog_drain", "key_latest_version", "export_tick", "ExportTick",
-    "MARK_SENT",
+    "write_export_tick",
 ]

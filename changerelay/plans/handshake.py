@@ -60,6 +60,7 @@ class HandshakeTick(NamedTuple):
     outbox: DataFrame     # the whole outbox with the answers stored
     requests: DataFrame   # request envelopes per company
     replies: DataFrame    # reply envelopes per company
+    updates: DataFrame    # (change_uid, new_status_uid) of every answered change
 
 
 def handshake_tick(job: Job, outbox: DataFrame, inbox: DataFrame, batch_size: int = N,
@@ -74,7 +75,18 @@ def handshake_tick(job: Job, outbox: DataFrame, inbox: DataFrame, batch_size: in
     batch_id = stable_uid(F.lit("handshake"), F.lit(tick_text(now)), F.col("company_id"))
     requests = hs.requests_json(req, ["company_id"]).withColumn("batch_id", batch_id)
     replies = hs.replies_json(ans, ["company_id"]).withColumn("batch_id", batch_id)
-    return HandshakeTick(result, new_outbox, requests, replies)
+    return HandshakeTick(result, new_outbox, requests, replies, updates)
+
+
+def write_handshake_tick(tick: HandshakeTick, location: str, now: dt.datetime = DEFAULT_NOW) -> None:
+    """Store a handshake tick: request and reply envelopes per company, and the answered statuses."""
+    from changerelay.plans import store
+
+    store.store_tick({
+        "requests": tick.requests.select("company_id", "batch_id", "items", "payload"),
+        "replies": tick.replies.select("company_id", "batch_id", "items", "payload"),
+        "status": store.status_rows(tick.updates, store.HANDSHAKE_STEP),
+    }, location, store.tick_name(now))
 
 
 def handshake_round(spark: SparkSession, folder: str, batch_size: int = N, missing_status: int = M) -> DataFrame:
@@ -157,12 +169,16 @@ def lost_changes(spark: SparkSession, folder: str) -> DataFrame:
                                "create_date", "origin_seq")
 
 
+def repair_updates(job: Job, outbox: DataFrame, inbox: DataFrame) -> DataFrame:
+    """(change_uid, new_status_uid): stranded changes (code 5, absent at the centre) back at code 1."""
+    return (outbox.where(job.codes.has("status_uid", READY_TO_PROCESS)).select("change_uid")
+            .join(inbox.select("change_uid"), "change_uid", "left_anti")
+            .select("change_uid", job.codes.uid_lit(READY_TO_SEND).alias("new_status_uid")))
+
+
 def repaired_outbox(job: Job, outbox: DataFrame, inbox: DataFrame) -> DataFrame:
-    """The outbox with stranded changes (code 5, absent at the centre) back at 'ready to send'."""
-    stranded = (outbox.where(job.codes.has("status_uid", READY_TO_PROCESS)).select("change_uid")
-                .join(inbox.select("change_uid"), "change_uid", "left_anti")
-                .select("change_uid", job.codes.uid_lit(READY_TO_SEND).alias("new_status_uid")))
-    return ex.apply_status_updates(outbox, stranded)
+    """The outbox with stranded changes back at 'ready to send'; running it twice equals once."""
+    return ex.apply_status_updates(outbox, repair_updates(job, outbox, inbox))
 
 
 def lost_change_repair(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,6 +103,15 @@ def ingest_tick(job: Job, envelopes: DataFrame, inbox: DataFrame, now: dt.dateti
     return IngestTick(appended, runs, audit, outcome_rows, quarantine(env))
 
 
+def write_ingest_tick(tick: IngestTick, location: str, now: dt.datetime = DEFAULT_NOW) -> None:
+    """Store an ingest tick; run rows are written last, so a batch counts as ingested once its run exists."""
+    from changerelay.plans import store
+
+    store.store_tick({"appended": tick.appended, "audit": tick.audit, "outcomes": tick.outcomes,
+                      "quarantine": tick.quarantine, "runs": tick.runs},
+                     location, store.tick_name(now), last=("runs",))
+
+
 def _tick(spark, folder, now=DEFAULT_NOW) -> IngestTick:
     job = Job(spark, folder)
     return ingest_tick(job, job.table("export_envelopes"), job.table("inbox_log"), now)

@@ -150,3 +150,22 @@ def status_seed(spark: SparkSession, folder: str, code: int = MARK_SENT, status_
     """The status lookup with the 'mark sent' status added only if its code is missing."""
     job = Job(spark, folder)
     return seeded_status(job.table("replication_status"), code, status_uid or default_seed_uid(code), name)
+
+
+def write_status_seed(spark: SparkSession, folder: str, location: str, code: int = MARK_SENT,
+                      status_uid: str | None = None, name: str = "mark_sent", language_uid: str | None = None,
+                      label: str = "Mark Sent", description: str = "Claimed by an export, not yet acknowledged",
+                      labels: DataFrame | None = None) -> None:
+    """Write the seeded status table and, only when the status was added, its label, under ``location``."""
+    import os
+
+    from changerelay.schemas import STATUS_LABEL_SCHEMA
+
+    job = Job(spark, folder)
+    status = job.table("replication_status")
+    uid = status_uid or default_seed_uid(code)
+    labels = labels if labels is not None else spark.createDataFrame([], STATUS_LABEL_SCHEMA)
+    seeded = seeded_status(status, code, uid, name)
+    new_labels = seeded_label(status, labels, code, uid, language_uid or default_seed_uid(0), label, description)
+    seeded.write.mode("overwrite").parquet(os.path.join(location, "replication_status"))
+    new_labels.write.mode("overwrite").parquet(os.path.join(location, "status_label"))
