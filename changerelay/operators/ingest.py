@@ -65,8 +65,10 @@ def batch_outcomes(envelopes: DataFrame) -> DataFrame:
 def accepted_rows(outcomes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Usable decoded rows of accepted batches (error_id 1): replays and repeated ids included."""
     keep = ["batch_id"] + [c for c in (keep or []) if c != "batch_id"]
-    rows = outcomes.where(F.col("error_id") == ACCEPTED).select(*keep, F.inline("items"))
-    return rows.where(usable_id(F.col("change_uid"))).drop("bad_field")
+    # The batch test sits inside the generator, so the decoded items are not
+    # recomputed by a filter pushed below the projection that builds them.
+    items = F.when(F.col("error_id") == ACCEPTED, F.col("items"))
+    return wire.shred(outcomes, keep, items).where(usable_id(F.col("change_uid"))).drop("bad_field")
 
 
 def new_rows(accepted: DataFrame, central_ids: DataFrame, codes) -> DataFrame:
@@ -113,7 +115,7 @@ def run_uid_of(batch_id: Column) -> Column:
 
 def run_log(outcomes: DataFrame, sync_iface: DataFrame, run_codes, now: Column) -> DataFrame:
     """One run row per batch of valid JSON (error_id 1 or 2) with its outcome."""
-    logged = outcomes.where(F.col("error_id").isin(ACCEPTED, FAILED))
+    logged = wire.keep_where(outcomes, F.col("error_id").isin(ACCEPTED, FAILED))
     j = logged.join(F.broadcast(sync_iface.select("company_id", "interface_uid")), "company_id", "left")
     status_uid = F.lit(None).cast("string")
     for code in (RUN_FAILED, RUN_SUCCESS, RUN_NO_DATA):

@@ -72,9 +72,34 @@ def decoded_changes(payload) -> "F.Column":
 
 
 def with_decoded_changes(envelopes: DataFrame) -> DataFrame:
-    """Valid envelopes with their decoded ``items`` array (one row per batch, no shuffle)."""
-    valid = validate_payloads(envelopes).where(F.col("is_valid"))
-    return valid.withColumn("items", decoded_changes(F.col("payload")))
+    """Envelopes with ``is_valid`` and, for valid ones, the decoded ``items`` array (no shuffle)."""
+    checked = validate_payloads(envelopes)
+    return checked.withColumn("items", F.when(F.col("is_valid"), decoded_changes(F.col("payload"))))
+
+
+def shred(rows: DataFrame, keep: list[str], items, marker: str = "pos") -> DataFrame:
+    """One row per element of the array ``items``, keeping the columns ``keep``.
+
+    The elements are generated with ``inline_outer`` and the rows without
+    elements are dropped by a filter on the generated ``marker`` column.  A
+    plain ``inline`` would make the optimizer add a size filter below the
+    generator, and push it further down through the projection that decodes
+    the payload, so every payload would be parsed twice.  A filter on a
+    generated column stays above the generator: each payload is parsed once.
+    """
+    return rows.select(*keep, F.inline_outer(items)).where(F.col(marker).isNotNull())
+
+
+def keep_where(rows: DataFrame, condition) -> DataFrame:
+    """Rows of ``rows`` where ``condition`` holds, tested once per row.
+
+    A plain filter on a column computed from the payload is pushed below the
+    projection that computes it, so the payload is parsed again inside the
+    filter.  Here the test yields a one-element array that a generator turns
+    into a marker column; a filter on that generated column stays in place.
+    """
+    marker = F.when(condition, F.array(F.lit(True)))
+    return rows.select("*", F.explode_outer(marker).alias("_keep")).where(F.col("_keep")).drop("_keep")
 
 
 def decode_changes(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -83,8 +108,7 @@ def decode_changes(envelopes: DataFrame, keep: list[str] | None = None) -> DataF
     Invalid payloads yield no rows.
     """
     keep = ["batch_id"] + [c for c in (keep or []) if c != "batch_id"]
-    decoded = with_decoded_changes(envelopes)
-    return decoded.select(*keep, F.inline("items"))
+    return shred(with_decoded_changes(envelopes), keep, F.col("items"))
 
 
 def _typed_ack(parsed, index):
@@ -112,12 +136,12 @@ def decode_acks(envelopes: DataFrame, keep: list[str] | None = None) -> DataFram
     whole check is made on each envelope row, without a shuffle.
     """
     keep = ["batch_id"] + [c for c in (keep or []) if c != "batch_id"]
-    valid = validate_payloads(envelopes).where(F.col("is_valid"))
+    checked = validate_payloads(envelopes)
     parsed = F.transform(W.payload_elements(F.col("payload")), _parsed_element(list(ACK_ID_KEYS + ACK_STATUS_KEYS)))
     items = F.transform(parsed, _typed_ack)
-    with_items = valid.select(*keep, items.alias("items"))
-    good = with_items.where(~F.exists("items", lambda x: x["bad"]))
-    return good.select(*keep, F.inline("items")).drop("bad")
+    with_items = checked.select(*keep, F.when(F.col("is_valid"), items).alias("items"))
+    good = F.when(~F.exists("items", lambda x: x["bad"]), F.col("items"))
+    return shred(with_items, keep, good).drop("bad")
 
 
 def encode_changes(rows: DataFrame, group_cols: list[str]) -> DataFrame:

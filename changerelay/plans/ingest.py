@@ -15,6 +15,7 @@ from changerelay.operators import wire
 from changerelay.operators.runs import sync_interface as _sync_interface
 from changerelay.plans.context import DEFAULT_NOW, Job, now_lit
 from changerelay.schemas import CHANGE_COLUMNS
+from changerelay.session import checkpoint_dir
 
 APPENDED_COLUMNS = ["change_uid", "central_seq"] + CHANGE_COLUMNS[1:] + ["received_at"]
 
@@ -69,7 +70,8 @@ def ingest_outcome(spark: SparkSession, folder: str) -> DataFrame:
 def batch_header(spark: SparkSession, folder: str) -> DataFrame:
     """Branch and station of each logged batch, from its first usable row."""
     out = ing.batch_outcomes(_envelopes(Job(spark, folder)))
-    return out.where(F.col("error_id").isin(ing.ACCEPTED, ing.FAILED)).select("batch_id", "branch_uid", "station_uid")
+    logged = wire.keep_where(out, F.col("error_id").isin(ing.ACCEPTED, ing.FAILED))
+    return logged.select("batch_id", "branch_uid", "station_uid")
 
 
 class IngestTick(NamedTuple):
@@ -95,7 +97,11 @@ def ingest_tick(job: Job, envelopes: DataFrame, inbox: DataFrame, now: dt.dateti
     fresh = ing.new_rows(accepted, inbox, job.codes)
     if last_seq is None:
         last_seq = last_central_seq(inbox)
-    appended = ing.resequence(fresh, last_seq).select(*APPENDED_COLUMNS)
+    # Numbering reads the new rows twice (per-batch counts, then the rows);
+    # writing them once to the shared checkpoint folder keeps every payload
+    # from being decoded twice.
+    checkpoint_dir(job.spark)
+    appended = ing.resequence(fresh.checkpoint(eager=True), last_seq).select(*APPENDED_COLUMNS)
     sync = _sync_interface(job.dim("interfaces"), job.type_codes)
     runs = ing.run_log(outcomes, sync, job.run_codes, now_lit(now))
     audit = ing.audit(accepted, job.codes, now_lit(now))
@@ -137,10 +143,14 @@ def ingest_batch(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NO
 
 
 def ingest_run_log(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """One run-log row per batch of valid JSON."""
-    return _tick(spark, folder, now).runs
+    """One run-log row per batch of valid JSON (the ``runs`` part of an ingest tick)."""
+    job = Job(spark, folder)
+    sync = _sync_interface(job.dim("interfaces"), job.type_codes)
+    return ing.run_log(ing.batch_outcomes(_envelopes(job)), sync, job.run_codes, now_lit(now))
 
 
 def ingest_audit(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """One audit row per usable row of each accepted batch."""
-    return _tick(spark, folder, now).audit
+    """One audit row per usable row of each accepted batch (the ``audit`` part of an ingest tick)."""
+    job = Job(spark, folder)
+    accepted = ing.accepted_rows(ing.batch_outcomes(_envelopes(job)), ["received_at", "company_id"])
+    return ing.audit(accepted, job.codes, now_lit(now))

@@ -6,10 +6,14 @@ from pyspark.sql import SparkSession
 
 # Session options that make the jobs' results independent of the cluster's
 # defaults: adaptive execution for runtime re-planning and skew handling, and
-# UTC so that timestamp casts never shift wall-clock values.
+# UTC so that timestamp casts never shift wall-clock values.  Decoding JSON
+# payloads costs far more CPU per shuffled byte than the shuffle itself, so
+# small shuffles are coalesced into partitions of 128 KB rather than 1 MB and
+# keep every core busy; on large inputs the advisory partition size governs.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -4,6 +4,7 @@ import pytest
 
 from changerelay.plans import export as E
 from changerelay.plans import handshake as H
+from changerelay.plans import ingest as I
 
 
 def plan_text(df):
@@ -35,3 +36,13 @@ def test_no_unpartitioned_window_over_the_outbox(spark, folder):
     for df in (E.export_batch(spark, folder), E.backlog_drain(spark, folder)):
         text = plan_text(df)
         assert "SinglePartition" not in text
+
+
+@pytest.mark.parametrize("job", ["batch_decode", "ingest_new_rows", "ingest_audit", "ingest_run_log",
+                                 "batch_header"])
+def test_payloads_are_not_parsed_inside_pushed_filters(spark, folder, job):
+    # A filter that parses JSON means the decode was copied below its projection
+    # and every payload is parsed more than once.
+    text = plan_text(getattr(I, job)(spark, folder))
+    filters = [line for line in text.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert not [line for line in filters if "from_json" in line]
