@@ -90,20 +90,41 @@ def new_rows(accepted: DataFrame, central_ids: DataFrame, codes) -> DataFrame:
         "batch_id", "pos", "received_at")
 
 
+def batch_offsets(counts: DataFrame, order: list[str], parts: int) -> DataFrame:
+    """Add ``_offset``: the sum of ``_n`` over all rows before each row in ``order``.
+
+    A running total over one unpartitioned window would pull every row into a
+    single task.  Instead the rows are range-partitioned on ``order`` into
+    ``parts`` ranges and written once (so every later read sees the same
+    ranges); each range's total then comes from a table of ``parts`` rows, and
+    the running total inside a range is a window partitioned by range.
+    """
+    ranged = (counts.repartitionByRange(max(parts, 1), *order)
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    totals = ranged.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
+    before_range = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_range", F.coalesce(F.sum("_range_n").over(before_range), F.lit(0)).alias("_start"))
+    before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # ``starts`` has one row per range, at most ``parts`` rows.
+    return (ranged.join(F.broadcast(starts), "_range", "inner")
+            .withColumn("_offset", F.col("_start") + F.coalesce(F.sum("_n").over(before), F.lit(0)))
+            .drop("_range", "_start"))
+
+
 def resequence(rows: DataFrame, last_seq: int) -> DataFrame:
     """Add ``central_seq``: last_seq + rank by batch (received_at, batch_id), origin_seq, pos.
 
-    The global rank is built without sorting all rows in one task: a small
-    per-batch count table gives each batch its offset (a running total), and
-    rows are numbered within their batch.
+    The global rank is built without sorting all rows in one task: a per-batch
+    count table gives each batch its offset (a distributed running total, see
+    ``batch_offsets``), and rows are numbered within their batch.  ``rows`` is
+    read twice, so callers should pass written (checkpointed) rows.
     """
     local = Window.partitionBy("batch_id").orderBy(F.col("origin_seq").asc_nulls_first(), F.col("pos"))
     numbered = rows.withColumn("_local", F.row_number().over(local))
-    # Counted from the numbered rows, which are already partitioned by batch,
-    # so the new rows are computed once and both branches share one shuffle.
     counts = numbered.groupBy("batch_id", "received_at").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("received_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("batch_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offsets = batch_offsets(counts, ["received_at", "batch_id"], parts).select("batch_id", "_offset")
     return (numbered.join(offsets, "batch_id", "inner")
             .withColumn("central_seq", (F.lit(last_seq) + F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_offset", "_local"))

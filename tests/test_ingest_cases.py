@@ -117,3 +117,27 @@ def test_decode_names_the_first_bad_field(spark):
     assert rows[("b1", 1)].create_date == dt.datetime(2025, 3, 4, 5, 6, 7, 123456)
     assert rows[("b1", 2)].bad_field == "element"
     assert rows[("b2", 1)].bad_field == "create_user_id"
+
+
+def test_batch_offsets_match_a_sequential_running_total(spark):
+    import random
+
+    from changerelay.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    rng = random.Random(7)
+    base = dt.datetime(2025, 1, 1)
+    rows = []
+    for i in range(300):
+        # Repeated times and a NULL time, so the order falls back to the batch id.
+        received = None if i == 5 else base + dt.timedelta(minutes=rng.randrange(40))
+        rows.append((f"b{i:04d}", received, rng.randrange(1, 9)))
+    counts = spark.createDataFrame(rows, "batch_id string, received_at timestamp_ntz, _n long")
+    order = sorted(rows, key=lambda r: (r[1] is not None, r[1] or base, r[0]))
+    expected, total = {}, 0
+    for batch_id, _, n in order:
+        expected[batch_id] = total
+        total += n
+    for parts in (1, 7, 64):
+        got = {r.batch_id: r._offset for r in ing.batch_offsets(counts, ["received_at", "batch_id"], parts).collect()}
+        assert got == expected
