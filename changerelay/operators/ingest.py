@@ -90,6 +90,40 @@ def new_rows(accepted: DataFrame, central_ids: DataFrame, codes) -> DataFrame:
         "batch_id", "pos", "received_at")
 
 
+def replay_counts(outcomes: DataFrame, central_ids: DataFrame) -> DataFrame:
+    """Per received batch: its usable rows split into inserted, already held and repeated.
+
+    ``already_held`` rows carry an id the centre has; ``inserted`` rows are the
+    first occurrence of an id it lacks (the rows ``new_rows`` keeps);
+    ``repeated`` rows carry such an id whose first occurrence lies in another
+    row.  Batches that are not accepted count no usable rows.
+    """
+    from changerelay.session import checkpoint_dir
+
+    usable = F.filter("items", lambda x: usable_id(x["change_uid"]))
+    rows = outcomes.select("batch_id", "company_id", "received_at", "error_id",
+                           F.inline_outer(F.when(F.col("error_id") == ACCEPTED, usable)))
+    held = central_ids.select("change_uid").distinct().withColumn("_held", F.lit(1))
+    # Batches without usable rows keep one row with a NULL id, which matches nothing.
+    flagged = rows.select("batch_id", "company_id", "received_at", "error_id", "change_uid", "pos").join(
+        held, "change_uid", "left")
+    # Both the per-batch counts and the first occurrences read the decoded rows.
+    checkpoint_dir(outcomes.sparkSession)
+    flagged = flagged.checkpoint(eager=True)
+    per_batch = flagged.groupBy("batch_id", "company_id", "received_at", "error_id").agg(
+        F.count("change_uid").alias("usable_rows"), F.count("_held").alias("already_held"))
+    order = F.struct("received_at", "batch_id", "pos")
+    firsts = (flagged.where(F.col("change_uid").isNotNull() & F.col("_held").isNull())
+              .groupBy("change_uid").agg(F.min_by("batch_id", order).alias("batch_id")))
+    inserted = firsts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted"))
+    out = per_batch.join(inserted, "batch_id", "left").withColumn("inserted", F.coalesce("inserted", F.lit(0)))
+    return out.select("batch_id", "company_id", "received_at", "error_id",
+                      F.col("usable_rows").cast("long"), F.col("already_held").cast("long"),
+                      (F.col("usable_rows") - F.col("already_held") - F.col("inserted")).cast("long")
+                      .alias("repeated"),
+                      F.col("inserted").cast("long"))
+
+
 def batch_offsets(counts: DataFrame, order: list[str], parts: int) -> DataFrame:
     """Add ``_offset``: the sum of ``_n`` over all rows before each row in ``order``.
 

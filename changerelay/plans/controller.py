@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changerelay.operators import controller as C
+from changerelay.functions import wire as W
 from changerelay.operators import export as ex
+from changerelay.operators import wire
 from changerelay.plans.context import DEFAULT_NOW, Job
 
 
@@ -103,3 +105,42 @@ def adaptive_export(spark: SparkSession, folder: str, span: int = C.DEFAULT_SPAN
                     now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Export where each company's batch size is its link's current adaptive size."""
     return adaptive_export_tick(Job(spark, folder), span, now).batch
+
+
+def link_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per link and day: transfers, changes attempted and delivered, seconds spent, batch sizes used,
+    and the batches and changes the centre received from the link's company that day.
+
+    Telemetry copies count once, and so do envelope copies; a payload that is
+    not valid JSON counts as a batch of no changes.  Days come from the sample
+    time and the receive time.  Both sides are reduced to one row per
+    (link, day) before they meet, and the links table (one row per link) is
+    broadcast.
+    """
+    job = Job(spark, folder)
+    transfers = (job.table("link_telemetry").where(F.col("kind") == "transfer")
+                 .dropDuplicates(["link_id", "seq"]))
+    sent = transfers.groupBy("link_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.sum("attempted").alias("attempted"),
+        F.sum(F.coalesce(F.col("succeeded"), F.lit(0))).alias("succeeded"),
+        F.sum("duration_s").alias("seconds"),
+        F.min("attempted").alias("min_batch"),
+        F.max("attempted").alias("max_batch"))
+    envelopes = wire.validate_payloads(wire.dedupe_envelopes(job.table("export_envelopes")))
+    items = F.when(F.col("is_valid"), F.size(W.payload_elements(F.col("payload")))).otherwise(F.lit(0))
+    per_company = envelopes.groupBy("company_id", F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("batches"), F.sum(items).alias("changes"))
+    links = F.broadcast(job.dim("link_settings").select("link_id", "company_id"))
+    received = per_company.join(links, "company_id", "inner").select("link_id", "day", "batches", "changes")
+    both = sent.join(received, ["link_id", "day"], "full_outer").join(links, "link_id", "left")
+    zero = F.lit(0).cast("long")
+    return both.select(
+        "link_id", "company_id", "day",
+        F.coalesce(F.col("transfers"), zero).alias("transfers"),
+        F.coalesce(F.col("attempted"), zero).cast("long").alias("attempted"),
+        F.coalesce(F.col("succeeded"), zero).cast("long").alias("succeeded"),
+        F.coalesce(F.col("seconds"), F.lit(0.0)).alias("seconds"),
+        "min_batch", "max_batch",
+        F.coalesce(F.col("batches"), zero).alias("batches"),
+        F.coalesce(F.col("changes"), zero).cast("long").alias("changes"))

@@ -154,3 +154,9 @@ def ingest_audit(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NO
     job = Job(spark, folder)
     accepted = ing.accepted_rows(ing.batch_outcomes(_envelopes(job)), ["received_at", "company_id"])
     return ing.audit(accepted, job.codes, now_lit(now))
+
+
+def ingest_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per received batch, how many usable rows were new, already held by the centre, or repeats."""
+    job = Job(spark, folder)
+    return ing.replay_counts(ing.batch_outcomes(_envelopes(job)), job.table("inbox_log"))
