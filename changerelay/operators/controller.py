@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changerelay.functions import controller as K
-from changerelay.session import ship_package
+from changerelay.session import checkpoint_dir, ship_package
 
 DEFAULT_SPAN = 1 << 20
 
@@ -230,8 +230,22 @@ def controller_trace(telemetry: DataFrame, settings: DataFrame, span: int = DEFA
             .select("link_id", "seq", "kind", "bytes", "seconds", "ok", "duration_s", "attempted", "succeeded")
             .join(cfg, "link_id", "inner")
             .withColumn("block", F.floor(F.col("seq") / F.lit(span)).cast("long")))
-    summaries = rows.groupBy("link_id", "block").applyInPandas(_summarise_block, SUMMARY_SCHEMA)
-    entries = summaries.groupBy("link_id").applyInPandas(_entry_states, ENTRY_SCHEMA)
+    # Only blocks before a link's last one feed a later block's entry state, so
+    # the last block gets the identity summary without a pass over its samples
+    # (with one block per link, the summary pass reads no rows at all).
+    # One row per configured link, as in the broadcast settings.
+    last = F.broadcast(rows.groupBy("link_id").agg(F.max("block").alias("_last")))
+    earlier = rows.join(last, "link_id", "inner").where(F.col("block") < F.col("_last")).drop("_last")
+    summaries = earlier.groupBy("link_id", "block").applyInPandas(_summarise_block, SUMMARY_SCHEMA)
+    identity = last.select("link_id", F.col("_last").alias("block"),
+                           F.lit(K.FRESH).alias("sp_fresh"), F.lit(1.0).alias("sp_c"), F.lit(0.0).alias("sp_d"),
+                           F.lit(K.FRESH).alias("du_fresh"), F.lit(1.0).alias("du_c"), F.lit(0.0).alias("du_d"))
+    entries = (summaries.unionByName(identity)
+               .groupBy("link_id").applyInPandas(_entry_states, ENTRY_SCHEMA))
+    # One row per (link, block).  Written once, so the two branches below do
+    # not repeat the summary passes.
+    checkpoint_dir(telemetry.sparkSession)
+    entries = entries.checkpoint(eager=True)
     with_entry = rows.join(entries, ["link_id", "block"], "inner")
     tables = (with_entry.where(~F.col("is_last"))
               .groupBy("link_id", "block").applyInPandas(_block_table, TABLE_SCHEMA))
@@ -243,13 +257,16 @@ def controller_trace(telemetry: DataFrame, settings: DataFrame, span: int = DEFA
 
 def link_state(trace: DataFrame, settings: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Each configured link's state after all its telemetry, and the size it may send now."""
-    probes = trace.where(F.col("kind") == "probe").groupBy("link_id").agg(
-        F.max_by("ema_speed", "seq").alias("ema_speed"))
-    transfers = trace.where(F.col("kind") == "transfer").groupBy("link_id").agg(
-        F.max_by("ema_duration", "seq").alias("ema_duration"), F.max_by("count", "seq").alias("count"))
+    # One pass over the trace: each value is taken at the newest sample of its kind.
+    probe_seq = F.when(F.col("kind") == "probe", F.col("seq"))
+    transfer_seq = F.when(F.col("kind") == "transfer", F.col("seq"))
+    folded = trace.groupBy("link_id").agg(
+        F.max_by("ema_speed", probe_seq).alias("ema_speed"),
+        F.max_by("ema_duration", transfer_seq).alias("ema_duration"),
+        F.max_by("count", transfer_seq).alias("count"))
     last = telemetry.groupBy("link_id").agg(F.max("seq").alias("last_seq"))
     base = settings.select("link_id", "company_id", "initial_count")
-    j = base.join(probes, "link_id", "left").join(transfers, "link_id", "left").join(last, "link_id", "left")
+    j = base.join(folded, "link_id", "left").join(last, "link_id", "left")
     count = F.coalesce(F.col("count"), F.col("initial_count"))
     speed = F.coalesce(F.col("ema_speed"), F.lit(K.FRESH))
     return j.select(
