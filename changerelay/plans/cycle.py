@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changerelay.operators import export as ex
 from changerelay.operators import wire
 from changerelay.plans.context import DEFAULT_NOW, Job, now_lit
-from changerelay.plans.export import export_batch_ids, export_tick
+from changerelay.plans.export import export_batch_ids, export_tick, flagged_batches
 from changerelay.plans.handshake import handshake_tick
 from changerelay.plans.ingest import ingest_tick, last_central_seq
 from changerelay.session import scratch_location
@@ -72,10 +72,12 @@ class CycleResult(NamedTuple):
 def replication_round(job: Job, batch_size: int = N, missing_status: int = 1,
                       now: dt.datetime = DEFAULT_NOW) -> CycleResult:
     """Export, deliver and ingest at the centre, then the handshake against the updated centre."""
-    exported = export_tick(job, batch_size, now)
-    # The claimed batch is at most N rows per company; writing it once cuts the
-    # lineage that the ingest and the handshake would otherwise both recompute.
-    batch = exported.batch.checkpoint(eager=True)
+    # The claim is at most N rows per company.  Writing it once cuts the lineage
+    # that the batch, the status updates, the ingest and the handshake would
+    # otherwise each recompute from the outbox, and gives them all one claim.
+    claim = flagged_batches(job, batch_size).checkpoint(eager=True)
+    exported = export_tick(job, batch_size, now, flagged=claim)
+    batch = exported.batch
     envelopes = encode_batches(batch, now).withColumn("received_at", now_lit(now))
     inbox = job.table("inbox_log")
     ingested = ingest_tick(job, envelopes.select("batch_id", "company_id", "received_at", "payload"), inbox, now,
