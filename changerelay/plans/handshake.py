@@ -16,6 +16,7 @@ from changerelay.operators.ingest import usable_id
 from changerelay.plans.context import DEFAULT_NOW, Job, tick_text
 from changerelay.plans.export import claimed_batches
 from changerelay.schemas import MARK_SENT, READY_TO_PROCESS, READY_TO_SEND
+from changerelay.session import checkpoint_dir
 
 N = ex.DEFAULT_BATCH_SIZE
 M = hs.RESEND_MISSING
@@ -32,6 +33,17 @@ def pending_requests(job: Job, batch_size: int = N, outbox: DataFrame | None = N
                           "pos", F.col("status_uid").alias("old_status_uid"))
 
 
+def written_requests(job: Job, batch_size: int = N, outbox: DataFrame | None = None) -> DataFrame:
+    """``pending_requests`` written once to the shared checkpoint folder.
+
+    Answering reads the requests twice (to bound the central-log lookup, then
+    to answer them); they are at most N per company, so writing them costs
+    less than claiming from the outbox a second time.
+    """
+    checkpoint_dir(job.spark)
+    return pending_requests(job, batch_size, outbox).checkpoint(eager=True)
+
+
 def handshake_pending(spark: SparkSession, folder: str, batch_size: int = N) -> DataFrame:
     """Per company, the oldest N in-flight changes to ask the centre about."""
     return pending_requests(Job(spark, folder), batch_size).drop("old_status_uid")
@@ -46,7 +58,7 @@ def answers(job: Job, requests: DataFrame, inbox: DataFrame, missing_status: int
 def handshake_reconcile(spark: SparkSession, folder: str, batch_size: int = N, missing_status: int = M) -> DataFrame:
     """The centre's answer to each pending request; missing changes go back to 'ready to send'."""
     job = Job(spark, folder)
-    ans = answers(job, pending_requests(job, batch_size), job.table("inbox_log"), missing_status)
+    ans = answers(job, written_requests(job, batch_size), job.table("inbox_log"), missing_status)
     return ans.select("change_uid", "status_uid", job.codes.code_of("status_uid").alias("status"))
 
 
@@ -66,7 +78,7 @@ class HandshakeTick(NamedTuple):
 def handshake_tick(job: Job, outbox: DataFrame, inbox: DataFrame, batch_size: int = N,
                    missing_status: int = M, now: dt.datetime = DEFAULT_NOW) -> HandshakeTick:
     """List in-flight changes, ask the centre, and store the answers, for every company."""
-    req = pending_requests(job, batch_size, outbox)
+    req = written_requests(job, batch_size, outbox)
     ans = answers(job, req, inbox, missing_status)
     result = ans.select("company_id", "change_uid", "old_status_uid", "status_uid",
                         job.codes.code_of("status_uid").alias("status"))
