@@ -145,35 +145,52 @@ def gathered(values: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.nda
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + count, count)]
 
 
+def _encoded(batches, model: BytePairs, text_column: str):
+    index = None
+    for batch in portions(batches, text_column):
+        if index is None or len(index) > MOST_WORDS:
+            index, flat, count = _Numbered(), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        codes, known = [], len(index)
+        for text in batch.column(batch.schema.get_field_index(text_column)):
+            pieces = model.pieces(text.as_py() or "")
+            codes.append(np.fromiter(map(index.__getitem__, pieces), np.int32, len(pieces)))
+        new = model.encode_words([w.encode() for w in islice(index, known, None)])
+        flat, count = np.concatenate([flat, new[0]]), np.concatenate([count, new[1]])
+        begin = np.cumsum(count) - count
+        sizes = [int(count[c].sum()) for c in codes]
+        every = np.concatenate(codes)
+        ids = pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32), pa.array(gathered(flat, begin[every], count[every])))
+        yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
+
+
+def _decoded(batches, model: BytePairs, ids_column: str):
+    spelling = pa.array(model.spelling, pa.large_binary())
+    for batch in batches:
+        ids = batch.column(batch.schema.get_field_index(ids_column))
+        letters = spelling.take(ids.flatten())
+        ends = np.frombuffer(letters.buffers()[1], np.int64)[:len(letters) + 1] if len(letters) else np.zeros(1, np.int64)
+        count = np.array([0 if x is None else x for x in ids.value_lengths().to_pylist()], dtype=np.int64)
+        data = letters.buffers()[2] if len(letters) else None
+        whole = data.to_pybytes() if data is not None else b""
+        cuts = ends[np.append(0, np.cumsum(count))].tolist()
+        texts = [whole[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:], strict=False)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+
+
+def _added(docs: DataFrame, columns: dict[str, T.DataType], run) -> DataFrame:
+    """The documents with columns that ``run`` adds to each batch."""
+    ship_package(docs.sparkSession)
+    docs = without(docs, *columns)
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *[T.StructField(n, k) for n, k in columns.items()]]))
+
+
 def encode(docs: DataFrame, tokenizer_json: str, text_column: str = "text") -> DataFrame:
     """Adds ``ids`` (array of int): the tokens of the whole text, special tokens included where they are spelled out.
 
     ``tokenizer_json`` is the content of a tokenizer file. A NULL or empty text has no tokens. ``ids`` replaces a
     column of that name. Documents stay in their partitions; a batch's distinct words are all that is held.
     """
-    ship_package(docs.sparkSession)
-    docs = without(docs, "ids")
-    schema = T.StructType([*docs.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-
-    def run(batches):
-        model = BytePairs(tokenizer_json)
-        index = None
-        for batch in portions(batches, text_column):
-            if index is None or len(index) > MOST_WORDS:
-                index, flat, count = _Numbered(), np.zeros(0, np.int32), np.zeros(0, np.int64)
-            codes, known = [], len(index)
-            for text in batch.column(batch.schema.get_field_index(text_column)):
-                pieces = model.pieces(text.as_py() or "")
-                codes.append(np.fromiter(map(index.__getitem__, pieces), np.int32, len(pieces)))
-            new = model.encode_words([w.encode() for w in islice(index, known, None)])
-            flat, count = np.concatenate([flat, new[0]]), np.concatenate([count, new[1]])
-            begin = np.cumsum(count) - count
-            sizes = [int(count[c].sum()) for c in codes]
-            every = np.concatenate(codes)
-            ids = pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32), pa.array(gathered(flat, begin[every], count[every])))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
-
-    return docs.mapInArrow(run, schema)
+    return _added(docs, {"ids": T.ArrayType(T.IntegerType())}, lambda batches: _encoded(batches, BytePairs(tokenizer_json), text_column))
 
 
 def decode(docs: DataFrame, tokenizer_json: str, ids_column: str = "ids") -> DataFrame:
@@ -182,24 +199,16 @@ def decode(docs: DataFrame, tokenizer_json: str, ids_column: str = "ids") -> Dat
     Bytes that aren't UTF-8, as from a cut sequence of tokens, become U+FFFD. NULL ids give an empty text.
     ``decoded`` replaces a column of that name.
     """
-    ship_package(docs.sparkSession)
-    docs = without(docs, "decoded")
-    schema = T.StructType([*docs.schema.fields, T.StructField("decoded", T.StringType())])
+    return _added(docs, {"decoded": T.StringType()}, lambda batches: _decoded(batches, BytePairs(tokenizer_json), ids_column))
 
+
+def encode_and_decode(docs: DataFrame, tokenizer_json: str, text_column: str = "text") -> DataFrame:
+    """Adds ``ids`` and ``decoded`` as ``encode`` and ``decode`` do, in one pass."""
     def run(batches):
-        spelling = pa.array(BytePairs(tokenizer_json).spelling, pa.large_binary())
-        for batch in batches:
-            ids = batch.column(batch.schema.get_field_index(ids_column))
-            letters = spelling.take(ids.flatten())
-            ends = np.frombuffer(letters.buffers()[1], np.int64)[:len(letters) + 1] if len(letters) else np.zeros(1, np.int64)
-            count = np.array([0 if x is None else x for x in ids.value_lengths().to_pylist()], dtype=np.int64)
-            data = letters.buffers()[2] if len(letters) else None
-            whole = data.to_pybytes() if data is not None else b""
-            cuts = ends[np.append(0, np.cumsum(count))].tolist()
-            texts = [whole[a:b].decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+        model = BytePairs(tokenizer_json)
+        return _decoded(_encoded(batches, model, text_column), model, "ids")
 
-    return docs.mapInArrow(run, schema)
+    return _added(docs, {"ids": T.ArrayType(T.IntegerType()), "decoded": T.StringType()}, run)
 
 
 def vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -210,8 +219,7 @@ def vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> st
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its number of tokens, and SHA-256 of its token ids and of the text they decode to."""
-    tokenizer = vocabulary()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    coded = decode(encode(docs, tokenizer).select("doc_id", "ids"), tokenizer)
+    coded = encode_and_decode(docs, vocabulary())
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

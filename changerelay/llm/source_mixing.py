@@ -55,9 +55,10 @@ def balanced_rates(counts: DataFrame, most: float = 2.0, close: float = 1e-7, st
     smallest = F.min(F.when(F.col("size") > 0, F.col("size")))
     target, size = F.col("target"), F.col("source_size")
     # At the upper end of the bracket all documents are at the limit; at the lower one, all rates are under target / size.
+    high = F.lit(math.log(most)) / F.col("least")
     state = counts.groupBy("_source").agg(F.first("target").alias("target"), F.first("source_size").alias("source_size"), smallest.alias("least")) \
-        .filter(size > 0).select("_source", "target", F.lit(0.0).alias("t"), F.least(F.lit(0.0), F.log(target / size) / F.col("least")).alias("low"),
-                                 (F.lit(math.log(most)) / F.col("least")).alias("high"))
+        .filter(size > 0).select("_source", "target", F.when(target >= most * size * (1 - close), high).otherwise(0.0).alias("t"), F.least(F.lit(0.0), F.log(target / size) / F.col("least")).alias("low"),
+                                 high.alias("high"))
     for _ in range(steps):
         sums = counts.select("_source", "size", "n").join(state, "_source").groupBy("_source").agg(
             *[F.first(c).alias(c) for c in ("target", "t", "low", "high")], F.sum(words * rate).alias("taken"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changerelay.llm.byte_pairs import decode, encode, vocabulary
+from changerelay.llm.byte_pairs import encode_and_decode, vocabulary
 from changerelay.llm.near_duplicates import drop_near_duplicates
 from changerelay.llm.quality_rules import clean_documents
 from changerelay.llm.repeated_passages import remove_repeated_passages
@@ -44,8 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, their number, and whether they decode to the text again."""
-    tokenizer = vocabulary()
-    coded = decode(encode(docs.select("doc_id", "source", "text"), tokenizer), tokenizer)
+    coded = encode_and_decode(docs.select("doc_id", "source", "text"), vocabulary())
     return coded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
