@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changerelay.llm.text import (SPACES, Words, block_count, ordered_block, packed, sorted_distinct, unpacked,
+from changerelay.llm.text import (SPACES, Words, block_count, mixed, ordered_block, packed, sorted_distinct, unpacked,
                                   window_hashes, window_starts)
 from changerelay.session import ship_package
 
@@ -50,24 +50,29 @@ class _Windows:
     def __init__(self, table: pa.Table, text: str, length: int):
         self.words = Words(table.column(text))
         self.starts = window_starts(self.words.first, length)
-        self.hash = window_hashes(self.words.hashes()[self.words.codes], length)[self.starts] if len(self.starts) \
-            else np.zeros(0, np.uint64)
+        self.known = self.words.hashes()
+        self.hash = window_hashes(self.known[self.words.codes], length)[self.starts] if len(self.starts) else np.zeros(0, np.uint64)
 
-    def check(self, length: int) -> np.ndarray:
-        """A second hash of each window, of 32 bits."""
-        other = window_hashes(self.words.hashes("corpus words two")[self.words.codes], length)[self.starts]
+    def check(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A second hash of some windows, of 32 bits."""
+        other = window_hashes(mixed(self.known + np.uint64(1))[self.words.codes], length)[self.starts[at]]
         return (other >> np.uint64(32)).astype(np.uint32)
 
 
-def _repeats_before(windows: np.ndarray, document: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Windows that stand in a document of smaller ``order`` in the same block."""
-    by = np.argsort(windows, kind="stable")
+def _among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Which of the ascending ``values`` are in the ascending ``some``."""
+    return some[np.minimum(np.searchsorted(some, values), len(some) - 1)] == values
+
+
+def _repeats_before(windows: np.ndarray, document: np.ndarray, order: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Windows that stand in a document of smaller ``order`` in the same block, or are among ``held``."""
+    by = np.argsort(windows)
     same = windows[by]
     new = np.append(True, same[1:] != same[:-1]) if len(same) else np.zeros(0, bool)
     rank = order[document[by]]
     least = np.minimum.reduceat(rank, np.flatnonzero(new))[np.cumsum(new) - 1] if len(same) else rank
     out = np.zeros(len(windows), dtype=bool)
-    out[by] = rank > least
+    out[by] = (rank > least) | _among(same, held) if len(held) else rank > least
     return out
 
 
@@ -126,11 +131,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
             return empty.empty_table()
         windows = _Windows(table, text_column, window)
         shared = np.concatenate([unpacked(r["found"], r["n"]) for r in sorted(answers.to_pylist(), key=lambda r: r["part"])])
-        cell = windows.hash >> np.uint64(64 - bits)
-        hit = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, cell), len(shared) - 1)] == cell)
-        hashes, checks = windows.hash[hit], windows.check(window)[hit]
-        by = np.argsort(hashes, kind="stable")
-        hashes, checks = hashes[by], checks[by]
+        by = np.argsort(windows.hash)
+        by = by[_among(windows.hash[by] >> np.uint64(64 - bits), shared)]
+        hashes, checks = windows.hash[by], windows.check(by, window)
         new = np.append(True, (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1]))
         hashes, checks = hashes[new], checks[new]
         at = _cut(hashes, 64, blocks)
@@ -158,10 +161,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         words = windows.words
         ids = table.column(id_column)
         order = np.unique(ids.fill_null(2**63 - 1).to_numpy(), return_inverse=True)[1]
-        gone = _repeats_before(windows.hash, words.documents()[windows.starts], order)
-        if answers.num_rows:
-            held = np.concatenate([unpacked(r["found"], r["n"]) for r in sorted(answers.to_pylist(), key=lambda r: r["part"])])
-            gone |= held[np.minimum(np.searchsorted(held, windows.hash), len(held) - 1)] == windows.hash
+        held = np.concatenate([np.zeros(0, np.uint64), *(unpacked(r["found"], r["n"]) for r in sorted(answers.to_pylist(), key=lambda r: r["part"]))])
+        gone = _repeats_before(windows.hash, words.documents()[windows.starts], order, held)
         cover = np.zeros(len(words) + 1, dtype=np.int64)
         at = windows.starts[gone]
         cover[at] += 1
