@@ -102,10 +102,10 @@ class LogBilinear:
                 self._seen[name] += slope * slope
                 v[name] += (rate * slope / np.sqrt(self._seen[name])).astype(np.float32)
 
-    def log_probabilities(self, tokens: np.ndarray, begin: np.ndarray, batch: int = 8192) -> np.ndarray:
+    def log_probabilities(self, tokens: np.ndarray, begin: np.ndarray, batch: int = 2048) -> np.ndarray:
         """Natural logarithm of each token's normalised probability."""
         contexts, out, v = self.contexts(tokens, begin), np.empty(len(tokens)), self.values
-        table = np.empty((batch, _OUTPUTS), dtype=np.float32)
+        table, ones = np.empty((batch, _OUTPUTS), dtype=np.float32), np.ones(_OUTPUTS, dtype=np.float32)
         for i in range(0, len(tokens), batch):
             true = tokens[i:i + batch]
             scores = np.matmul(self.expected(contexts[:, i:i + batch]), v["output"].T, out=table[:len(true)])
@@ -113,7 +113,7 @@ class LogBilinear:
             own, top = scores[np.arange(len(true)), true].astype(float), scores.max(axis=1)
             scores -= top[:, None]
             np.exp(scores, out=scores)
-            out[i:i + batch] = own - top - np.log(scores.sum(axis=1, dtype=np.float64))
+            out[i:i + batch] = own - top - np.log(scores @ ones)
         return out
 
     def packed(self) -> bytes:
