@@ -30,9 +30,9 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # YYYY-MM-DDTHH:MM:SS with up to 7 fraction digits.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?\z"
 WIRE_DATETIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 

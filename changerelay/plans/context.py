@@ -23,7 +23,8 @@ def tick_text(now: dt.datetime) -> str:
 
 
 def now_lit(now: dt.datetime) -> Column:
-    return F.lit(now).cast("timestamp_ntz")
+    """The tick time as written, whatever time zone the driver or the session is in."""
+    return F.lit(tick_text(now)).cast("timestamp_ntz")
 
 
 class Job:

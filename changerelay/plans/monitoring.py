@@ -51,7 +51,7 @@ def run_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     runs = job.table("tracking_runs")
     ifaces = job.dim("interfaces").select("interface_uid", "company_id", "interface_type_uid")
     j = runs.join(ifaces, "interface_uid", "left")
-    has_error = F.col("error_message").isNotNull() & (F.trim(F.col("error_message")) != F.lit(""))
+    has_error = F.col("error_message").rlike(r"\S")
     return (j.groupBy("company_id",
                       job.type_codes.code_of("interface_type_uid").alias("type_code"),
                       F.to_date("create_date").alias("day"),

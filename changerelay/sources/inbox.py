@@ -1,15 +1,16 @@
 """Delivering envelopes into the centre's inbox folder, one partition per tick.
 
-A tick's envelopes are written with dynamic partition overwrite, so a retried
-tick replaces exactly its own output and leaves every other tick untouched.
+A tick's envelopes are written to the folder of that tick, so a retried tick
+replaces exactly its own output, even by nothing, and leaves the others as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changerelay.sources.partitioned import overwrite_partition
+
 INBOX_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("company_id", T.IntegerType()),
@@ -20,14 +21,7 @@ INBOX_SCHEMA = T.StructType([
 
 def deliver(envelopes: DataFrame, location: str, tick: str) -> None:
     """Write ``envelopes(batch_id, company_id, payload)`` under ``tick`` in ``location``."""
-    spark = envelopes.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (envelopes.select("batch_id", "company_id", "payload", F.lit(tick).alias("tick"))
-         .write.mode("overwrite").partitionBy("tick").parquet(location))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partition(envelopes.select("batch_id", "company_id", "payload"), location, "tick", tick)
 
 
 def read_inbox(spark: SparkSession, location: str) -> DataFrame:

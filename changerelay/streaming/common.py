@@ -13,6 +13,13 @@ DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 RUN_ONCE = {"availableNow": True}
 
 
+def _is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a folder in its own file system, which may be any that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(path) and files.getFileStatus(path).isDirectory()
+
+
 def table_stream(spark: SparkSession, location: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a table's Parquet files.
@@ -23,7 +30,7 @@ def table_stream(spark: SparkSession, location: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if location.endswith(".parquet") and not os.path.isdir(location):
+    if location.endswith(".parquet") and not _is_folder(spark, location):
         folder, name = os.path.split(location)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
