@@ -47,7 +47,9 @@ def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     fresh = F.transform("_repeats", lambda p, i: F.least(F.lit(5), F.coalesce(F.get("_repeats", i + 1) - p, F.lit(5))))
     out = out.withColumn("n_repeat_words", F.aggregate(fresh, F.lit(0).cast("long"), lambda a, x: a + x))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return out.withColumn("base_failed", failed).drop("_words", "_lines", "_hashes", "_places", "_windows", "_repeats")
+    # Generated columns: a later filter on a plain one would be moved below the steps above and repeat them for every word.
+    measures = F.struct(*_MEASURES[:-1], failed.alias("base_failed"))
+    return out.select(*[F.col(f"`{c}`") for c in without(docs, *_MEASURES).columns], F.inline_outer(F.array(measures)))
 
 
 def _normal(line: Column) -> Column:
