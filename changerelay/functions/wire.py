@@ -33,7 +33,8 @@ STRICT_JSON = {
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 # YYYY-MM-DDTHH:MM:SS with up to 7 fraction digits.
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?\z"
-WIRE_DATETIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Where a JSON string starts with "{" or an escape, as a key or an element of an array.
+SUSPECT_STRING = r'[\[,]\s*"\s*[{\\]'
 
 
 def _strip_ws(c: Column) -> Column:
@@ -53,10 +54,18 @@ def payload_is_valid(payload: Column) -> Column:
 
 
 def payload_elements(payload: Column) -> Column:
-    """The elements of a valid payload as raw JSON texts; a lone object is one element."""
+    """The elements of a valid payload as raw JSON texts; a lone object is one element.
+
+    A JSON string comes out without its quotes, so one that starts with ``{`` would look like an object.  Payloads that
+    may hold such strings are read with their types too, and elements that are no objects become NULL.
+    """
     text = _strip_ws(payload)
-    return F.when(text.startswith("{"), F.array(text)).otherwise(
-        F.from_json(payload, T.ArrayType(T.StringType()), STRICT_JSON))
+    texts = F.from_json(payload, T.ArrayType(T.StringType()), STRICT_JSON)
+    typed = F.from_json(payload, T.ArrayType(T.VariantType()), STRICT_JSON)
+    objects = F.zip_with(texts, typed, lambda t, v: F.when(F.schema_of_variant(v).startswith("OBJECT"), t))
+    return (F.when(text.startswith("{"), F.array(text))
+            .when(payload.rlike(SUSPECT_STRING), F.coalesce(objects, texts))
+            .otherwise(texts))
 
 
 def element_is_object(element: Column) -> Column:
@@ -92,4 +101,7 @@ def to_datetime(raw: Column) -> Column:
 
 
 def format_datetime(c: Column) -> Column:
-    return F.date_format(c, WIRE_DATETIME_FORMAT)
+    """``YYYY-MM-DDTHH:MM:SS.ffffff`` of a timestamp_ntz, the same in every session time zone."""
+    text = c.cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."),
+                    F.rpad(F.substring(text, 21, 6), 6, "0"))

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from changerelay.functions import controller as K
 from changerelay.session import checkpoint_dir, ship_package
+from changerelay.sources.tables import BROADCAST_ROW_LIMIT
 
 DEFAULT_SPAN = 1 << 20
 
@@ -219,13 +220,15 @@ def controller_trace(telemetry: DataFrame, settings: DataFrame, span: int = DEFA
 
     Probe rows carry ``mbps`` and ``ema_speed``; transfer rows carry
     ``ema_duration``, ``count`` and ``action``.  ``settings`` must be the
-    effective settings (``effective_settings``) and is broadcast: it has one
-    row per link.
+    effective settings (``effective_settings``), one row per link; they are
+    broadcast unless there are too many links for that.
     """
     if span <= 0:
         raise ValueError("span must be positive")
     ship_package(telemetry.sparkSession)
-    cfg = F.broadcast(settings.select("link_id", *SETTING_COLUMNS))
+    few_links = settings.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    cfg = settings.select("link_id", *SETTING_COLUMNS)
+    cfg = F.broadcast(cfg) if few_links else cfg
     rows = (telemetry.where(F.col("kind").isin("probe", "transfer"))
             .select("link_id", "seq", "kind", "bytes", "seconds", "ok", "duration_s", "attempted", "succeeded")
             .join(cfg, "link_id", "inner")
@@ -233,8 +236,8 @@ def controller_trace(telemetry: DataFrame, settings: DataFrame, span: int = DEFA
     # Only blocks before a link's last one feed a later block's entry state, so
     # the last block gets the identity summary without a pass over its samples
     # (with one block per link, the summary pass reads no rows at all).
-    # One row per configured link, as in the broadcast settings.
-    last = F.broadcast(rows.groupBy("link_id").agg(F.max("block").alias("_last")))
+    last = rows.groupBy("link_id").agg(F.max("block").alias("_last"))
+    last = F.broadcast(last) if few_links else last
     earlier = rows.join(last, "link_id", "inner").where(F.col("block") < F.col("_last")).drop("_last")
     summaries = earlier.groupBy("link_id", "block").applyInPandas(_summarise_block, SUMMARY_SCHEMA)
     identity = last.select("link_id", F.col("_last").alias("block"),

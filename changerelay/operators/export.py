@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 from changerelay.functions.keys import is_blank_key, key_norm
 from changerelay.schemas import CHANGE_COLUMNS, MARK_SENT, PROCESSED, READY_TO_SEND
+from changerelay.session import checkpoint_dir
+from changerelay.sources.tables import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 DEFAULT_BATCH_SIZE = 200
+# Spark limits groups before the shuffle up to this many rows (spark.sql.optimizer.windowGroupLimitThreshold).
+EARLY_LIMIT = 1000
+# Parts that a company's changes are ranked in first when more are claimed.
+CLAIM_PARTS = 64
 
 # Claim order: oldest first; ties by sequence, then id, so the claim is deterministic.
 def claim_order() -> list[Column]:
@@ -57,27 +63,41 @@ def ready_changes(outbox: DataFrame, branches: DataFrame, codes, status: int = R
 
 
 def claim(scoped: DataFrame, batch_size: int) -> DataFrame:
-    """Each company's first ``batch_size`` changes in claim order."""
+    """Each company's first ``batch_size`` changes in claim order.
+
+    Above ``EARLY_LIMIT`` the changes are first cut to the oldest of each (company, part), so that no task sorts the
+    whole backlog of a company.
+    """
     if batch_size < 0:
         raise ValueError("batch_size must not be negative")
-    w = Window.partitionBy("company_id").orderBy(*claim_order())
-    return (scoped.withColumn("_claim_rank", F.row_number().over(w))
-            .where(F.col("_claim_rank") <= F.lit(batch_size))
+    if batch_size > EARLY_LIMIT:
+        parts = scoped.withColumn("_part", F.pmod(F.hash("change_uid"), F.lit(CLAIM_PARTS)))
+        scoped = _first(parts, ["company_id", "_part"], batch_size).drop("_part")
+    return _first(scoped, ["company_id"], batch_size)
+
+
+def _first(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group in claim order."""
+    w = Window.partitionBy(*keys).orderBy(*claim_order())
+    return (rows.withColumn("_claim_rank", F.row_number().over(w))
+            .where(F.col("_claim_rank") <= F.lit(count))
             .drop("_claim_rank"))
 
 
 def claim_rank(scoped: DataFrame) -> DataFrame:
     """Add ``claim_rank``: each change's 1-based place in its company's claim order.
 
-    A company's whole backlog is never sorted in one task: rows are first
-    ranked within (company, hour of create_date) buckets, and each bucket's
-    offset is the running total of the earlier buckets' counts, computed on the
-    small per-bucket count table.
+    A company's whole backlog is never sorted in one task: the changes are
+    dealt into ranges of the full claim order and written once, ranked within
+    their range, and each range's offset is the running total of the company's
+    earlier ranges, computed on the small count table.  A bulk load within one
+    moment is split like any other.
     """
-    # NULL dates sort first; the earliest representable hour stands in for them.
-    bucket = F.coalesce(F.date_trunc("hour", F.col("create_date")).cast("timestamp_ntz"),
-                        F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"))
-    bucketed = scoped.withColumn("_bucket", bucket)
+    checkpoint_dir(scoped.sparkSession)
+    parts = int(scoped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucketed = (scoped.repartitionByRange(parts, F.col("company_id"), *claim_order())
+                .withColumn("_bucket", F.spark_partition_id())
+                .checkpoint(eager=True))
     counts = bucketed.groupBy("company_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy("company_id").orderBy(F.col("_bucket").asc())
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -151,8 +171,6 @@ def apply_status_updates(outbox: DataFrame, updates: DataFrame, bounded_rows: in
     (``bounded_rows``, e.g. N rows per company) below the broadcast limit, it is
     broadcast so the outbox is not shuffled; otherwise it is a shuffle join.
     """
-    from changerelay.sources.tables import BROADCAST_ROW_LIMIT
-
     side = updates
     if bounded_rows is not None and bounded_rows <= BROADCAST_ROW_LIMIT:
         side = F.broadcast(updates)
@@ -170,7 +188,7 @@ def export_audit(batch_survivors: DataFrame, open_runs: DataFrame, now: Column,
     """
     from changerelay.functions.keys import stable_uid
 
-    runs = F.broadcast(open_runs.select("company_id", "run_uid"))
+    runs = bounded_broadcast(open_runs.select("company_id", "run_uid"), BROADCAST_ROW_LIMIT)
     j = batch_survivors.join(runs, "company_id", "inner")
     return j.select(
         stable_uid(F.lit("export-audit"), F.lit(tick), F.col("run_uid"), F.col("change_uid")).alias("audit_uid"),

@@ -3,8 +3,8 @@
 The unit of success is the received batch, which arrives as one envelope row,
 so every per-batch decision (invalid JSON, a bad value, a usable id, the
 header row) is made on that row with array functions and needs no shuffle.
-Only the insert itself meets the central log, as a left-anti join that reads
-nothing but the log's ``change_uid``.
+Only the insert itself meets the central log, which is first reduced to the
+received ids; nothing but its ``change_uid`` is read.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from changerelay.functions.keys import is_nil, nil_to_null, stable_uid
 from changerelay.operators import wire
 from changerelay.schemas import CHANGE_COLUMNS, READY_TO_PROCESS, RUN_FAILED, RUN_NO_DATA, RUN_SUCCESS
+from changerelay.session import checkpoint_dir
+from changerelay.sources.tables import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 INVALID_JSON = 0
 ACCEPTED = 1
@@ -71,18 +73,31 @@ def accepted_rows(outcomes: DataFrame, keep: list[str] | None = None) -> DataFra
     return wire.shred(outcomes, keep, items).where(usable_id(F.col("change_uid"))).drop("bad_field")
 
 
+def held_ids(central_ids: DataFrame, received: DataFrame) -> DataFrame:
+    """The ``received`` ids (one row each, read twice) that the central log holds.
+
+    The log is by far the larger side.  Received ids of a checked number are sent to it, so that it is not shuffled.
+    """
+    ids = bounded_broadcast(received.select("change_uid"), BROADCAST_ROW_LIMIT)
+    return central_ids.select("change_uid").join(ids, "change_uid", "left_semi").distinct()
+
+
 def new_rows(accepted: DataFrame, central_ids: DataFrame, codes) -> DataFrame:
     """Idempotent insert: accepted rows whose id the centre lacks, first occurrence only.
 
-    The first occurrence is by (received_at, batch_id, pos), picked with a
-    partial-aggregated ``min_by`` so that a hot id costs no single task.  The
-    status is forced to code 5; secondary branch and station turn nil into NULL.
+    The first occurrence is by (received_at, batch_id, pos).  It is picked on
+    these columns alone, with partial aggregation, so a hot id costs no single
+    task; the rows are joined back afterwards.  ``accepted`` is read twice, so
+    it should come from written outcomes.  The status is forced to code 5;
+    secondary branch and station turn nil into NULL.
     """
-    fresh = accepted.join(central_ids.select("change_uid"), "change_uid", "left_anti")
-    order = F.struct("received_at", "batch_id", "pos")
-    payload_cols = [c for c in CHANGE_COLUMNS if c != "change_uid"] + ["batch_id", "pos", "received_at"]
-    first = fresh.groupBy("change_uid").agg(F.min_by(F.struct(*payload_cols), order).alias("r"))
-    out = first.select("change_uid", "r.*")
+    checkpoint_dir(accepted.sparkSession)
+    first = (accepted.groupBy("change_uid").agg(F.min(F.struct("received_at", "batch_id", "pos")).alias("first"))
+             .select("change_uid", F.col("first.batch_id").alias("_batch"), F.col("first.pos").alias("_pos"))
+             .checkpoint(eager=True))
+    fresh = first.join(held_ids(central_ids, first), "change_uid", "left_anti").withColumnRenamed("change_uid", "_uid")
+    out = accepted.join(fresh, (F.col("change_uid") == F.col("_uid")) & (F.col("pos") == F.col("_pos"))
+                        & F.col("batch_id").eqNullSafe(F.col("_batch")), "left_semi")
     return out.select(
         *[codes.uid_lit(READY_TO_PROCESS).alias(c) if c == "status_uid"
           else nil_to_null(c).alias(c) if c in ("secondary_branch_uid", "station_uid")
@@ -98,18 +113,15 @@ def replay_counts(outcomes: DataFrame, central_ids: DataFrame) -> DataFrame:
     ``repeated`` rows carry such an id whose first occurrence lies in another
     row.  Batches that are not accepted count no usable rows.
     """
-    from changerelay.session import checkpoint_dir
-
     usable = F.filter("items", lambda x: usable_id(x["change_uid"]))
     rows = outcomes.select("batch_id", "company_id", "received_at", "error_id",
                            F.inline_outer(F.when(F.col("error_id") == ACCEPTED, usable)))
-    held = central_ids.select("change_uid").distinct().withColumn("_held", F.lit(1))
-    # Batches without usable rows keep one row with a NULL id, which matches nothing.
-    flagged = rows.select("batch_id", "company_id", "received_at", "error_id", "change_uid", "pos").join(
-        held, "change_uid", "left")
-    # Both the per-batch counts and the first occurrences read the decoded rows.
+    # The central ids, the per-batch counts and the first occurrences all read the decoded rows.
     checkpoint_dir(outcomes.sparkSession)
-    flagged = flagged.checkpoint(eager=True)
+    rows = rows.select("batch_id", "company_id", "received_at", "error_id", "change_uid", "pos").checkpoint(eager=True)
+    held = held_ids(central_ids, rows.select("change_uid").distinct()).withColumn("_held", F.lit(1))
+    # Batches without usable rows keep one row with a NULL id, which matches nothing.
+    flagged = rows.join(held, "change_uid", "left")
     per_batch = flagged.groupBy("batch_id", "company_id", "received_at", "error_id").agg(
         F.count("change_uid").alias("usable_rows"), F.count("_held").alias("already_held"))
     order = F.struct("received_at", "batch_id", "pos")
@@ -171,7 +183,8 @@ def run_uid_of(batch_id: Column) -> Column:
 def run_log(outcomes: DataFrame, sync_iface: DataFrame, run_codes, now: Column) -> DataFrame:
     """One run row per batch of valid JSON (error_id 1 or 2) with its outcome."""
     logged = wire.keep_where(outcomes, F.col("error_id").isin(ACCEPTED, FAILED))
-    j = logged.join(F.broadcast(sync_iface.select("company_id", "interface_uid")), "company_id", "left")
+    interfaces = bounded_broadcast(sync_iface.select("company_id", "interface_uid"), BROADCAST_ROW_LIMIT)
+    j = logged.join(interfaces, "company_id", "left")
     status_uid = F.lit(None).cast("string")
     for code in (RUN_FAILED, RUN_SUCCESS, RUN_NO_DATA):
         status_uid = F.when(F.col("run_status") == code, run_codes.uid_lit(code)).otherwise(status_uid)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from changerelay.operators.lookups import interface_type_codes, run_status_codes, status_codes
-from changerelay.sources.tables import Tables
+from changerelay.plans import store
+from changerelay.sources.tables import BROADCAST_ROW_LIMIT, Tables
 
 # The tick time used when a job is given none, so that reruns reproduce the
 # same ids, run rows and audit rows.
@@ -28,15 +29,28 @@ def now_lit(now: dt.datetime) -> Column:
 
 
 class Job:
-    """Tables and lookups of one folder, loaded lazily and once."""
+    """Tables and lookups of one folder, loaded lazily and once.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``state`` names the folder where ticks store their outputs.  With it, the
+    outbox and the central log are read as the ticks before ``now`` left them,
+    so each tick goes on from the last one, and a retried tick starts from what
+    its first attempt saw.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, state: str | None = None, now: dt.datetime = DEFAULT_NOW):
         self.spark = spark
         self.folder = folder
+        self.state = state
+        self.now = now
         self.tables = Tables(spark, folder)
 
     def table(self, name: str):
-        return self.tables.table(name)
+        table = self.tables.table(name)
+        if self.state is not None and name == "outbox":
+            return store.current_outbox(self.spark, table, self.state, store.tick_name(self.now))
+        if self.state is not None and name == "inbox_log":
+            return store.current_central_log(self.spark, table, self.state, store.tick_name(self.now))
+        return table
 
     def dim(self, name: str):
         return self.tables.dim(name)
@@ -57,6 +71,10 @@ class Job:
         """Upper bound on rows claimed in one tick: batch size times companies."""
         return max(batch_size, 0) * max(self.tables.company_count(), 1)
 
+    def claim_is_small(self, batch_size: int) -> bool:
+        """Whether one tick's claim can be broadcast, whatever the size of the outbox."""
+        return self.claim_bound(batch_size) <= BROADCAST_ROW_LIMIT
+
 
 def sql_path(name: str) -> str:
     """The oracle SQL file of a job: beside its code in ``plans/`` or ``streaming/``."""

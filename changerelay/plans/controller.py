@@ -77,8 +77,7 @@ def link_gate(spark: SparkSession, folder: str, span: int = C.DEFAULT_SPAN) -> D
 def adaptive_claim(job: Job, sizes: DataFrame, size_cap: int) -> DataFrame:
     """Each company's claim with its own size; ``size_cap`` is a literal upper bound on all sizes."""
     ready = ex.ready_changes(ex.with_outbox_columns(job.table("outbox")), job.dim("branches"), job.codes)
-    sized = ready.join(F.broadcast(sizes.where(F.col("batch_size") > 0).select("company_id", "batch_size")),
-                       "company_id", "inner")
+    sized = ready.join(sizes.where(F.col("batch_size") > 0).select("company_id", "batch_size"), "company_id", "inner")
     w = Window.partitionBy("company_id").orderBy(*ex.claim_order())
     # The literal cap lets Spark apply the per-company limit before the shuffle.
     return (sized.withColumn("_rank", F.row_number().over(w))
@@ -115,7 +114,7 @@ def link_throughput(spark: SparkSession, folder: str) -> DataFrame:
     not valid JSON counts as a batch of no changes.  Days come from the sample
     time and the receive time.  Both sides are reduced to one row per
     (link, day) before they meet, and the links table (one row per link) is
-    broadcast.
+    broadcast if it is small enough.
     """
     job = Job(spark, folder)
     transfers = (job.table("link_telemetry").where(F.col("kind") == "transfer")
@@ -131,7 +130,7 @@ def link_throughput(spark: SparkSession, folder: str) -> DataFrame:
     items = F.when(F.col("is_valid"), F.size(W.payload_elements(F.col("payload")))).otherwise(F.lit(0))
     per_company = envelopes.groupBy("company_id", F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("batches"), F.sum(items).alias("changes"))
-    links = F.broadcast(job.dim("link_settings").select("link_id", "company_id"))
+    links = job.dim("link_settings").select("link_id", "company_id")
     received = per_company.join(links, "company_id", "inner").select("link_id", "day", "batches", "changes")
     both = sent.join(received, ["link_id", "day"], "full_outer").join(links, "link_id", "left")
     zero = F.lit(0).cast("long")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changerelay.operators import export as ex
 from changerelay.operators import wire
+from changerelay.plans import store
 from changerelay.plans.context import DEFAULT_NOW, Job, now_lit
 from changerelay.plans.export import export_batch_ids, export_tick, flagged_batches
 from changerelay.plans.handshake import handshake_tick
@@ -52,7 +53,7 @@ def batch_deliver(spark: SparkSession, folder: str, batch_size: int = N, now: dt
     Without a ``location`` the inbox is a fresh folder in the session's shared
     checkpoint folder.  Delivering the same tick again replaces its envelopes.
     """
-    envelopes = batch_encode(spark, folder, batch_size, now)
+    envelopes = batch_encode(spark, folder, batch_size, now).withColumn("received_at", now_lit(now))
     location = location or scratch_location(spark, "inbox")
     tick = tick or now.strftime("%Y%m%dT%H%M%S")
     inbox_io.deliver(envelopes, location, tick)
@@ -91,12 +92,11 @@ def replication_round(job: Job, batch_size: int = N, missing_status: int = 1,
 
 def write_replication_round(result: CycleResult, location: str, now: dt.datetime = DEFAULT_NOW) -> None:
     """Store a round: delivered envelopes, central appends with runs and audit, and both status steps."""
-    from changerelay.plans import store
-
-    status = store.status_rows(result.export_updates, store.EXPORT_STEP).unionByName(
-        store.status_rows(result.handshake_updates, store.HANDSHAKE_STEP))
+    tick = store.tick_name(now)
+    store.store_statuses(result.export_updates, location, tick, store.EXPORT_STEP)
+    store.store_statuses(result.handshake_updates, location, tick, store.HANDSHAKE_STEP)
     store.store_tick({"envelopes": result.envelopes, "appended": result.appended, "audit": result.audit,
-                      "status": status, "runs": result.runs}, location, store.tick_name(now), last=("runs",))
+                      "runs": result.runs}, location, tick, last=("runs",))
 
 
 def replication_cycle(spark: SparkSession, folder: str, batch_size: int = N, missing_status: int = 1,

@@ -8,12 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changerelay.functions.keys import is_blank_key, key_norm, stable_uid
+from changerelay.functions.keys import is_blank_key, key_norm
 from changerelay.operators import export as ex
+from changerelay.operators import wire
 from changerelay.operators.runs import latest_open_run as _latest_open_run
 from changerelay.operators.runs import sync_interface as _sync_interface
+from changerelay.plans import store
 from changerelay.plans.context import DEFAULT_NOW, Job, now_lit, tick_text
 from changerelay.schemas import CHANGE_COLUMNS, READY_TO_SEND
+from changerelay.session import checkpoint_dir
 
 N = ex.DEFAULT_BATCH_SIZE
 
@@ -109,22 +112,27 @@ def export_tick(job: Job, batch_size: int = N, now: dt.datetime = DEFAULT_NOW,
 def write_export_tick(tick: ExportTick, location: str, now: dt.datetime = DEFAULT_NOW) -> None:
     """Store a tick: envelopes per company, the status changes and the audit rows.
 
-    The claimed batch is written first and read back, so every output of the
-    tick comes from the same claim even if a task is retried.
+    Its outputs must come from one written claim, as in ``run_export_tick``.
     """
-    from changerelay.operators import wire
-    from changerelay.plans import store
-
     label = store.tick_name(now)
-    store.store_tick({"batch": tick.batch}, location, label)
-    spark = tick.batch.sparkSession
-    batch = spark.read.parquet(f"{location}/batch/tick={label}")
-    envelopes = export_batch_ids(wire.encode_changes(batch, ["company_id"]), now)
+    envelopes = export_batch_ids(wire.encode_changes(tick.batch, ["company_id"]), now)
     store.store_tick({
+        "batch": tick.batch,
         "envelopes": envelopes.select("batch_id", "company_id", "items", "payload"),
         "audit": tick.audit,
-        "status": store.status_rows(tick.updates, store.EXPORT_STEP),
     }, location, label)
+    store.store_statuses(tick.updates, location, label, store.EXPORT_STEP)
+
+
+def run_export_tick(job: Job, batch_size: int = N, case_sensitive: bool = False) -> None:
+    """Run and store the tick of ``job.now`` in ``job.state``, after the ticks stored there.
+
+    The claim is written once and every output comes from it, so changes that
+    arrive meanwhile are never marked as sent.
+    """
+    checkpoint_dir(job.spark)
+    claim = flagged_batches(job, batch_size, case_sensitive).checkpoint(eager=True)
+    write_export_tick(export_tick(job, batch_size, job.now, flagged=claim), job.state, job.now)
 
 
 def export_batch(spark: SparkSession, folder: str, batch_size: int = N,
@@ -135,7 +143,9 @@ def export_batch(spark: SparkSession, folder: str, batch_size: int = N,
 
 def status_mark(spark: SparkSession, folder: str, batch_size: int = N) -> DataFrame:
     """Outbox statuses after one export tick: survivors at 9, superseded versions at 6."""
-    return export_tick(Job(spark, folder), batch_size).outbox.select("change_uid", "status_uid")
+    job = Job(spark, folder)
+    updates = ex.claim_outcome_status(flagged_batches(job, batch_size), job.codes)
+    return ex.apply_status_updates(_outbox(job), updates, job.claim_bound(batch_size)).select("change_uid", "status_uid")
 
 
 def export_audit(spark: SparkSession, folder: str, batch_size: int = N,
@@ -195,16 +205,17 @@ def key_latest_version(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_batch_ids(batch: DataFrame, now: dt.datetime, batch_col: str | None = None) -> DataFrame:
-    """Attach the deterministic ``batch_id`` of each company's (and batch number's) envelope."""
-    parts = [F.lit("export-batch"), F.lit(tick_text(now)), F.col("company_id")]
-    if batch_col:
-        parts.append(F.col(batch_col))
-    return batch.withColumn("batch_id", stable_uid(*parts))
+    """Attach the ``batch_id`` of each company's (and batch number's) envelope.
+
+    It is made of the tick, company and batch number, padded so that ids sort in that order.
+    """
+    parts = [F.lpad(F.col(c).cast("string"), 10, "0") for c in ("company_id", batch_col) if c]
+    return batch.withColumn("batch_id", F.concat_ws("-", F.lit(now.strftime("%Y%m%dT%H%M%S%f")), *parts))
 
 
 __all__ = [
     "company_scope", "status_filter", "status_resolve", "export_select", "superseded_changes",
     "duplicate_keys", "drop_superseded", "batch_order", "export_batch", "status_mark", "export_audit",
     "latest_open_run", "sync_interface", "backlog_drain", "key_latest_version", "export_tick", "ExportTick",
-    "write_export_tick",
+    "write_export_tick", "run_export_tick",
 ]

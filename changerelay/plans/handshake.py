@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changerelay.functions.keys import stable_uid
@@ -13,6 +13,7 @@ from changerelay.operators import export as ex
 from changerelay.operators import handshake as hs
 from changerelay.operators import wire
 from changerelay.operators.ingest import usable_id
+from changerelay.plans import store
 from changerelay.plans.context import DEFAULT_NOW, Job, tick_text
 from changerelay.plans.export import claimed_batches
 from changerelay.schemas import MARK_SENT, READY_TO_PROCESS, READY_TO_SEND
@@ -50,7 +51,8 @@ def handshake_pending(spark: SparkSession, folder: str, batch_size: int = N) ->
 
 
 def answers(job: Job, requests: DataFrame, inbox: DataFrame, missing_status: int = M,
-            bounded: bool = True) -> DataFrame:
+            bounded: bool = False) -> DataFrame:
+    """The centre's answer to each request; ``bounded`` requests are few enough to broadcast."""
     centre = hs.centre_state(inbox, requests, bounded=bounded)
     return hs.answer(requests, centre, job.codes, missing_status, bounded=bounded)
 
@@ -58,7 +60,8 @@ def answers(job: Job, requests: DataFrame, inbox: DataFrame, missing_status: int
 def handshake_reconcile(spark: SparkSession, folder: str, batch_size: int = N, missing_status: int = M) -> DataFrame:
     """The centre's answer to each pending request; missing changes go back to 'ready to send'."""
     job = Job(spark, folder)
-    ans = answers(job, written_requests(job, batch_size), job.table("inbox_log"), missing_status)
+    ans = answers(job, written_requests(job, batch_size), job.table("inbox_log"), missing_status,
+                  job.claim_is_small(batch_size))
     return ans.select("change_uid", "status_uid", job.codes.code_of("status_uid").alias("status"))
 
 
@@ -79,26 +82,35 @@ def handshake_tick(job: Job, outbox: DataFrame, inbox: DataFrame, batch_size: in
                    missing_status: int = M, now: dt.datetime = DEFAULT_NOW) -> HandshakeTick:
     """List in-flight changes, ask the centre, and store the answers, for every company."""
     req = written_requests(job, batch_size, outbox)
-    ans = answers(job, req, inbox, missing_status)
+    ans = answers(job, req, inbox, missing_status, job.claim_is_small(batch_size))
     result = ans.select("company_id", "change_uid", "old_status_uid", "status_uid",
                         job.codes.code_of("status_uid").alias("status"))
     updates = ans.select("change_uid", F.col("status_uid").alias("new_status_uid"))
     new_outbox = ex.apply_status_updates(outbox, updates, job.claim_bound(batch_size))
-    batch_id = stable_uid(F.lit("handshake"), F.lit(tick_text(now)), F.col("company_id"))
-    requests = hs.requests_json(req, ["company_id"]).withColumn("batch_id", batch_id)
-    replies = hs.replies_json(ans, ["company_id"]).withColumn("batch_id", batch_id)
+    requests = hs.requests_json(req, ["company_id"]).withColumn("batch_id", request_id(now))
+    replies = hs.replies_json(ans, ["company_id"]).withColumn("batch_id", request_id(now))
     return HandshakeTick(result, new_outbox, requests, replies, updates)
 
 
+def request_id(now: dt.datetime) -> Column:
+    """The id of a company's request batch, and of the reply to it."""
+    return stable_uid(F.lit("handshake"), F.lit(tick_text(now)), F.col("company_id"))
+
+
 def write_handshake_tick(tick: HandshakeTick, location: str, now: dt.datetime = DEFAULT_NOW) -> None:
     """Store a handshake tick: request and reply envelopes per company, and the answered statuses."""
-    from changerelay.plans import store
-
     store.store_tick({
         "requests": tick.requests.select("company_id", "batch_id", "items", "payload"),
         "replies": tick.replies.select("company_id", "batch_id", "items", "payload"),
-        "status": store.status_rows(tick.updates, store.HANDSHAKE_STEP),
     }, location, store.tick_name(now))
+    store.store_statuses(tick.updates, location, store.tick_name(now), store.HANDSHAKE_STEP)
+
+
+def run_handshake_tick(job: Job, batch_size: int = N, missing_status: int = M) -> None:
+    """Run and store the handshake of ``job.now`` in ``job.state``, after the ticks stored there."""
+    outbox = ex.with_outbox_columns(job.table("outbox"))
+    write_handshake_tick(handshake_tick(job, outbox, job.table("inbox_log"), batch_size, missing_status, job.now),
+                         job.state, job.now)
 
 
 def handshake_round(spark: SparkSession, folder: str, batch_size: int = N, missing_status: int = M) -> DataFrame:
@@ -126,9 +138,8 @@ def ack_decode(spark: SparkSession, folder: str) -> DataFrame:
 def ack_encode(spark: SparkSession, folder: str, batch_size: int = N, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Each company's pending requests as one JSON request batch."""
     job = Job(spark, folder)
-    outbox = ex.with_outbox_columns(job.table("outbox"))
-    tick = handshake_tick(job, outbox, job.table("inbox_log"), batch_size, M, now)
-    return tick.requests.select("company_id", "batch_id", "items", "payload")
+    requests = hs.requests_json(pending_requests(job, batch_size), ["company_id"]).withColumn("batch_id", request_id(now))
+    return requests.select("company_id", "batch_id", "items", "payload")
 
 
 def request_rows(job: Job, acks: DataFrame, direction: str) -> DataFrame:
@@ -161,6 +172,11 @@ def winning_replies(job: Job, acks: DataFrame) -> DataFrame:
         F.max_by("status_uid", F.struct("received_at", "batch_id", "pos")).alias("new_status_uid"))
 
 
+def store_replies(job: Job, acks: DataFrame) -> None:
+    """Store the winning replies as the statuses of their changes, in the tick of ``job.now``."""
+    store.store_statuses(winning_replies(job, acks), job.state, store.tick_name(job.now), store.REPLY_STEP)
+
+
 def handshake_apply_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Outbox changes named by received replies, with their stored and winning statuses."""
     job = Job(spark, folder)

@@ -13,6 +13,7 @@ from changerelay.functions.keys import nil_to_null as _nil_to_null
 from changerelay.operators import ingest as ing
 from changerelay.operators import wire
 from changerelay.operators.runs import sync_interface as _sync_interface
+from changerelay.plans import store
 from changerelay.plans.context import DEFAULT_NOW, Job, now_lit
 from changerelay.schemas import CHANGE_COLUMNS
 from changerelay.session import checkpoint_dir
@@ -30,11 +31,6 @@ def payload_validate(spark: SparkSession, folder: str) -> DataFrame:
     return env.select("batch_id", "company_id", "received_at", "is_valid")
 
 
-def quarantine(envelopes: DataFrame) -> DataFrame:
-    """Envelopes whose payload is not valid JSON, kept aside with their batch_id."""
-    return wire.validate_payloads(envelopes).where(~F.col("is_valid")).drop("is_valid")
-
-
 def batch_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Typed change rows of every valid batch, with the first value that failed to convert."""
     return wire.decode_changes(_envelopes(Job(spark, folder)))
@@ -79,7 +75,7 @@ class IngestTick(NamedTuple):
     runs: DataFrame       # one run row per batch of valid JSON
     audit: DataFrame      # one audit row per usable row of accepted batches
     outcomes: DataFrame   # one outcome row per batch
-    quarantine: DataFrame  # invalid-JSON envelopes
+    quarantine: DataFrame  # envelopes whose payload is not valid JSON
 
 
 def last_central_seq(inbox: DataFrame) -> int:
@@ -91,55 +87,65 @@ def last_central_seq(inbox: DataFrame) -> int:
 def ingest_tick(job: Job, envelopes: DataFrame, inbox: DataFrame, now: dt.datetime = DEFAULT_NOW,
                 last_seq: int | None = None) -> IngestTick:
     """Validate, decode and insert ``envelopes`` against ``inbox``; every batch succeeds or fails whole."""
-    env = wire.dedupe_envelopes(envelopes)
-    outcomes = ing.batch_outcomes(env)
+    outcomes = written_outcomes(wire.dedupe_envelopes(envelopes))
     accepted = ing.accepted_rows(outcomes, ["received_at", "company_id"])
-    fresh = ing.new_rows(accepted, inbox, job.codes)
-    if last_seq is None:
-        last_seq = last_central_seq(inbox)
-    # Numbering reads the new rows twice (per-batch counts, then the rows);
-    # writing them once to the shared checkpoint folder keeps every payload
-    # from being decoded twice.
-    checkpoint_dir(job.spark)
-    appended = ing.resequence(fresh.checkpoint(eager=True), last_seq).select(*APPENDED_COLUMNS)
+    appended = numbered_rows(job, accepted, inbox, last_seq)
     sync = _sync_interface(job.dim("interfaces"), job.type_codes)
     runs = ing.run_log(outcomes, sync, job.run_codes, now_lit(now))
     audit = ing.audit(accepted, job.codes, now_lit(now))
     outcome_rows = outcomes.select("batch_id", "company_id", "error_id", "run_status", "error_message")
-    return IngestTick(appended, runs, audit, outcome_rows, quarantine(env))
+    invalid = outcomes.where(~F.col("is_valid")).select(*envelopes.columns)
+    return IngestTick(appended, runs, audit, outcome_rows, invalid)
+
+
+def written_outcomes(envelopes: DataFrame) -> DataFrame:
+    """``batch_outcomes`` written once to the shared checkpoint folder, so that no payload is decoded twice."""
+    checkpoint_dir(envelopes.sparkSession)
+    return ing.batch_outcomes(envelopes).checkpoint(eager=True)
+
+
+def numbered_rows(job: Job, accepted: DataFrame, inbox: DataFrame, last_seq: int | None = None) -> DataFrame:
+    """The rows of ``accepted`` that ``inbox`` lacks, with their insert numbers."""
+    if last_seq is None:
+        last_seq = last_central_seq(inbox)
+    fresh = ing.new_rows(accepted, inbox, job.codes).checkpoint(eager=True)
+    return ing.resequence(fresh, last_seq).select(*APPENDED_COLUMNS)
 
 
 def write_ingest_tick(tick: IngestTick, location: str, now: dt.datetime = DEFAULT_NOW) -> None:
     """Store an ingest tick; run rows are written last, so a batch counts as ingested once its run exists."""
-    from changerelay.plans import store
-
     store.store_tick({"appended": tick.appended, "audit": tick.audit, "outcomes": tick.outcomes,
                       "quarantine": tick.quarantine, "runs": tick.runs},
                      location, store.tick_name(now), last=("runs",))
 
 
-def _tick(spark, folder, now=DEFAULT_NOW) -> IngestTick:
+def run_ingest_tick(job: Job, envelopes: DataFrame) -> None:
+    """Ingest ``envelopes`` at ``job.now`` and store the results in ``job.state``, after the ticks stored there."""
+    write_ingest_tick(ingest_tick(job, envelopes, job.table("inbox_log"), job.now), job.state, job.now)
+
+
+def _appended(spark, folder) -> DataFrame:
     job = Job(spark, folder)
-    return ingest_tick(job, job.table("export_envelopes"), job.table("inbox_log"), now)
+    accepted = ing.accepted_rows(written_outcomes(_envelopes(job)), ["received_at"])
+    return numbered_rows(job, accepted, job.table("inbox_log"))
 
 
 def ingest_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Usable changes of accepted batches that the centre does not hold yet (first occurrence)."""
     job = Job(spark, folder)
-    env = _envelopes(job)
-    accepted = ing.accepted_rows(ing.batch_outcomes(env), ["received_at"])
+    accepted = ing.accepted_rows(written_outcomes(_envelopes(job)), ["received_at"])
     fresh = ing.new_rows(accepted, job.table("inbox_log"), job.codes)
     return fresh.select(*CHANGE_COLUMNS, "batch_id", "pos")
 
 
 def ingest_resequence(spark: SparkSession, folder: str) -> DataFrame:
     """The central insert number of every newly inserted change."""
-    return _tick(spark, folder).appended.select("change_uid", "central_seq")
+    return _appended(spark, folder).select("change_uid", "central_seq")
 
 
-def ingest_batch(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the ingest job appends to the central log."""
-    return _tick(spark, folder, now).appended
+    return _appended(spark, folder)
 
 
 def ingest_run_log(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:

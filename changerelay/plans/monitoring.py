@@ -9,6 +9,7 @@ from changerelay.functions.keys import stable_uid
 from changerelay.operators import export as ex
 from changerelay.plans.context import Job
 from changerelay.schemas import MARK_SENT, READY_TO_PROCESS, READY_TO_SEND, SENT
+from changerelay.sources.partitioned import read_partitioned
 
 N = ex.DEFAULT_BATCH_SIZE
 
@@ -154,9 +155,11 @@ def status_seed(spark: SparkSession, folder: str, code: int = MARK_SENT, status_
 
 def write_status_seed(spark: SparkSession, folder: str, location: str, code: int = MARK_SENT,
                       status_uid: str | None = None, name: str = "mark_sent", language_uid: str | None = None,
-                      label: str = "Mark Sent", description: str = "Claimed by an export, not yet acknowledged",
-                      labels: DataFrame | None = None) -> None:
-    """Write the seeded status table and, only when the status was added, its label, under ``location``."""
+                      label: str = "Mark Sent", description: str = "Claimed by an export, not yet acknowledged") -> None:
+    """Write the seeded status table under ``location`` and, only when the status was added, append its label there.
+
+    Labels already there stay, and a rerun adds none.
+    """
     import os
 
     from changerelay.schemas import STATUS_LABEL_SCHEMA
@@ -164,8 +167,10 @@ def write_status_seed(spark: SparkSession, folder: str, location: str, code: int
     job = Job(spark, folder)
     status = job.table("replication_status")
     uid = status_uid or default_seed_uid(code)
-    labels = labels if labels is not None else spark.createDataFrame([], STATUS_LABEL_SCHEMA)
+    place = os.path.join(location, "status_label")
     seeded = seeded_status(status, code, uid, name)
-    new_labels = seeded_label(status, labels, code, uid, language_uid or default_seed_uid(0), label, description)
+    new_labels = seeded_label(status, spark.createDataFrame([], STATUS_LABEL_SCHEMA), code, uid,
+                              language_uid or default_seed_uid(0), label, description)
+    stored = read_partitioned(spark, place, STATUS_LABEL_SCHEMA).select("label_uid")
     seeded.write.mode("overwrite").parquet(os.path.join(location, "replication_status"))
-    new_labels.write.mode("overwrite").parquet(os.path.join(location, "status_label"))
+    new_labels.join(stored, "label_uid", "left_anti").select(*STATUS_LABEL_SCHEMA.names).write.mode("append").parquet(place)

@@ -1,9 +1,9 @@
 """Storing the outputs of a tick, and reading the outbox with its stored statuses.
 
 Parquet files cannot be updated in place, so a tick's status changes are kept
-as rows ``(change_uid, status_uid, tick, step)`` and the current status of a
+as rows ``(change_uid, status_uid, step, tick)`` and the current status of a
 change is its newest row.  Every output of a tick is written as the
-``tick=<tick>`` partition of its table with dynamic partition overwrite: a
+``tick=<tick>`` partition of its table, statuses apart for each step: a
 retried tick replaces exactly its own output and no other tick's.
 """
 
@@ -23,8 +23,8 @@ STATUS_ROWS_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType()), T.StructField("tick", T.StringType()),
 ])
 
-# Order of the steps within one tick: export marks first, then handshake answers, then repairs.
-EXPORT_STEP, HANDSHAKE_STEP, REPAIR_STEP = 1, 2, 3
+# Order of the steps within one tick: export marks, handshake answers, received replies, repairs.
+EXPORT_STEP, HANDSHAKE_STEP, REPLY_STEP, REPAIR_STEP = 1, 2, 3, 4
 
 
 def tick_name(now: dt.datetime) -> str:
@@ -39,17 +39,31 @@ def store_tick(outputs: dict[str, DataFrame], location: str, tick: str, last: tu
         overwrite_partition(outputs[name], os.path.join(location, name), "tick", tick)
 
 
-def status_rows(updates: DataFrame, step: int) -> DataFrame:
-    """Status-change rows of a tick from ``(change_uid, new_status_uid)``."""
-    return updates.select("change_uid", F.col("new_status_uid").alias("status_uid"),
-                          F.lit(step).cast("int").alias("step"))
+def store_statuses(updates: DataFrame, location: str, tick: str, step: int) -> None:
+    """Store the ``(change_uid, new_status_uid)`` rows of one step of a tick."""
+    rows = updates.select("change_uid", F.col("new_status_uid").alias("status_uid"))
+    overwrite_partition(rows, os.path.join(location, "status", f"step={step}"), "tick", tick)
 
 
-def current_outbox(spark: SparkSession, outbox: DataFrame, location: str) -> DataFrame:
-    """The outbox with each change's newest stored status (by tick, then step) applied."""
+def current_outbox(spark: SparkSession, outbox: DataFrame, location: str, before: str | None = None) -> DataFrame:
+    """The outbox with each change's newest stored status (by tick, then step) applied.
+
+    Only ticks earlier than ``before`` count, if it is given.
+    """
     rows = read_partitioned(spark, os.path.join(location, "status"), STATUS_ROWS_SCHEMA)
+    if before is not None:
+        rows = rows.where(F.col("tick") < before)
     latest = rows.groupBy("change_uid").agg(
         F.max_by("status_uid", F.struct("tick", "step")).alias("_stored_status"))
     j = outbox.join(latest, "change_uid", "left")
     return j.select(*[F.coalesce(F.col("_stored_status"), F.col("status_uid")).alias("status_uid")
                       if c == "status_uid" else F.col(c) for c in outbox.columns])
+
+
+def current_central_log(spark: SparkSession, inbox: DataFrame, location: str, before: str | None = None) -> DataFrame:
+    """The central log with the rows that ticks (earlier than ``before``, if given) appended to it."""
+    schema = T.StructType(list(inbox.schema.fields) + [T.StructField("tick", T.StringType())])
+    appended = read_partitioned(spark, os.path.join(location, "appended"), schema)
+    if before is not None:
+        appended = appended.where(F.col("tick") < before)
+    return inbox.unionByName(appended.drop("tick"))

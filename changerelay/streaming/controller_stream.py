@@ -61,7 +61,7 @@ def update_link(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Itera
 def start_controller_stream(job: Job, source: str, output: str, trigger: dict | None = None,
                             max_files_per_trigger: int | None = None):
     ship_package(job.spark)
-    cfg = F.broadcast(C.effective_settings(job.dim("link_settings")).select("link_id", *C.SETTING_COLUMNS))
+    cfg = C.effective_settings(job.dim("link_settings")).select("link_id", *C.SETTING_COLUMNS)
     stream = table_stream(job.spark, source, TELEMETRY_SCHEMA, max_files_per_trigger)
     rows = stream.join(cfg, "link_id", "inner")
     states = rows.groupBy("link_id").applyInPandasWithState(

@@ -15,6 +15,7 @@ from changerelay.schemas import ACK_ENVELOPE_SCHEMA
 from changerelay.session import scratch_location
 from changerelay.sources.partitioned import overwrite_partition, read_partitioned
 from changerelay.streaming.common import RUN_ONCE, start, table_stream
+from changerelay.streaming.ingest_stream import appended_rows
 
 STATUS_ROW_SCHEMA = T.StructType([
     T.StructField("change_uid", T.StringType()), T.StructField("status_uid", T.StringType()),
@@ -23,9 +24,13 @@ STATUS_ROW_SCHEMA = T.StructType([
 ])
 
 
-def handshake_micro_batch(job: Job, acks: DataFrame, epoch: int, output: str, missing_status: int) -> None:
-    """Answer one micro-batch of requests from the centre's current state."""
-    answered = centre_answers(job, acks, job.table("inbox_log"), missing_status).persist()
+def handshake_micro_batch(job: Job, acks: DataFrame, epoch: int, output: str, missing_status: int,
+                          ingested: str | None = None) -> None:
+    """Answer one micro-batch of requests from the centre's current state, with what the ingest stream appended."""
+    centre = job.table("inbox_log").select("change_uid", "central_seq", "status_uid")
+    if ingested is not None:
+        centre = centre.unionByName(appended_rows(job.spark, ingested).select(*centre.columns))
+    answered = centre_answers(job, acks, centre, missing_status).persist()
     try:
         overwrite_partition(reply_envelopes(answered), os.path.join(output, "replies"), "epoch", int(epoch))
         rows = answered.select("change_uid", "status_uid", "batch_id", "pos", "received_at")
@@ -35,11 +40,13 @@ def handshake_micro_batch(job: Job, acks: DataFrame, epoch: int, output: str, mi
 
 
 def start_handshake_stream(job: Job, source: str, output: str, missing_status: int = hs.RESEND_MISSING,
-                           trigger: dict | None = None, max_files_per_trigger: int | None = None):
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                           ingested: str | None = None):
+    """Start answering the requests at ``source``; ``ingested`` is the output folder of the ingest stream, if one runs."""
     stream = table_stream(job.spark, source, ACK_ENVELOPE_SCHEMA, max_files_per_trigger)
 
     def each(df, epoch):
-        handshake_micro_batch(job, df, epoch, output, missing_status)
+        handshake_micro_batch(job, df, epoch, output, missing_status, ingested)
 
     return start(stream.writeStream.foreachBatch(each), os.path.join(output, "_checkpoint"), trigger)
 

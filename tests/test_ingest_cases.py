@@ -141,3 +141,11 @@ def test_batch_offsets_match_a_sequential_running_total(spark):
     for parts in (1, 7, 64):
         got = {r.batch_id: r._offset for r in ing.batch_offsets(counts, ["received_at", "batch_id"], parts).collect()}
         assert got == expected
+
+
+def test_text_elements_are_not_objects(spark):
+    # Made-up payloads: changes encoded twice, so that the array holds texts.
+    payloads = ['["{oops"]', '["{\\"OriginSequenceNumber\\":1}", {"OriginSequenceNumber":2}]', '["\\u007b}"]']
+    env = spark.createDataFrame([(f"b{i}", p) for i, p in enumerate(payloads)], "batch_id string, payload string")
+    rows = {(r.batch_id, r.pos): (r.origin_seq, r.bad_field) for r in wire.decode_changes(env).collect()}
+    assert rows == {("b0", 1): (None, "element"), ("b1", 1): (None, "element"), ("b1", 2): (2, None), ("b2", 1): (None, "element")}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changerelay.plans import cycle
 from changerelay.plans import export as E
 from changerelay.plans import handshake as H
+from changerelay.plans import ingest as ING
 from changerelay.plans import monitoring as M
 from changerelay.plans import store
 from changerelay.plans.context import Job
@@ -93,3 +94,49 @@ def test_changelog_scan_jdbc_reads_every_row_once(spark, scratch):
     assert df.rdd.getNumPartitions() == 4
     assert df.columns == CHANGE_COLUMNS
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, source.select(*CHANGE_COLUMNS).collect()))
+
+
+def test_ticks_go_on_from_the_last_one(spark, scratch):
+    folder = write_tables(spark, os.path.join(scratch, "tables"), outbox=[change(n, n, T1, f"K{n}") for n in range(1, 8)])
+    state = os.path.join(scratch, "state")
+    first, second, third = (dt.datetime(2025, 6, 1, 0, minute) for minute in range(3))
+
+    def sent(now):
+        E.run_export_tick(Job(spark, folder, state, now), 3)
+        rows = spark.read.parquet(os.path.join(state, "batch", f"tick={store.tick_name(now)}")).collect()
+        return sorted(r.origin_seq for r in rows)
+
+    assert sent(first) == [1, 2, 3]
+    assert sent(second) == [4, 5, 6]
+    assert sent(second) == [4, 5, 6]  # a retry sends the same changes again
+    # The first envelope reaches the centre, the second is lost: its changes are exported again.
+    envelopes = (spark.read.parquet(os.path.join(state, "envelopes")).where(F.col("tick") == store.tick_name(first))
+                 .select("batch_id", "company_id", F.lit(first).cast("timestamp_ntz").alias("received_at"), "payload"))
+    ING.run_ingest_tick(Job(spark, folder, state, second), envelopes)
+    H.run_handshake_tick(Job(spark, folder, state, third))
+    after = Job(spark, folder, state, dt.datetime(2025, 6, 1, 0, 3))
+    status = {r.origin_seq: r.status_uid for r in after.table("outbox").collect()}
+    assert [status[n] for n in range(1, 8)] == [STATUS[2]] * 3 + [STATUS[1]] * 4
+    assert after.table("inbox_log").count() == 3
+    assert sent(after.now) == [4, 5, 6]
+
+
+def test_received_replies_are_stored(spark, scratch):
+    rows = [change(1, status=9), change(2, status=9)]
+    payload = f'[{{"ssReplicationDataUID":"{rows[0]["change_uid"]}","ssReplicationStatusUID":"{STATUS[3]}"}}]'
+    acks = [{"batch_id": "r", "company_id": 1, "direction": "reply", "received_at": dt.datetime(2025, 5, 1), "payload": payload}]
+    folder = write_tables(spark, os.path.join(scratch, "tables"), outbox=rows, ack_envelopes=acks)
+    job = Job(spark, folder, os.path.join(scratch, "state"))
+    H.store_replies(job, job.table("ack_envelopes"))
+    later = Job(spark, folder, job.state, dt.datetime(2025, 6, 2))
+    assert {r.change_uid: r.status_uid for r in later.table("outbox").collect()} == {
+        rows[0]["change_uid"]: STATUS[3], rows[1]["change_uid"]: STATUS[9]}
+
+
+def test_large_claims_take_the_oldest_changes(spark, scratch):
+    rows = [change(n, 2000 - n, T1, f"K{n}") for n in range(1, 1500)]
+    folder = write_tables(spark, os.path.join(scratch, "tables"), outbox=rows)
+    small, large = (E.export_select(spark, folder, n).collect() for n in (1000, 1200))
+    in_order = sorted(rows, key=lambda r: (r["create_date"], r["origin_seq"], r["change_uid"]))
+    assert {r.change_uid for r in small} == {r["change_uid"] for r in in_order[:1000]}
+    assert {r.change_uid for r in large} == {r["change_uid"] for r in in_order[:1200]}
