@@ -7,8 +7,10 @@ slot is the signature, and two texts agree on a slot as often as they are simila
 process ends once it is later than all slots: about two points a shingle are drawn, not one for each slot.
 
 Signatures are cut into bands. Texts that agree on a band are linked to the first and the last text of the band's
-bucket, never to one another all at once, and each such pair is then verified on the whole bags. Equal texts are one
-text from the start, so thousands of copies cost as much as one.
+bucket, and each such pair is then verified on the whole bags. That joins most groups at once. Where a bucket's other
+texts are still in different groups, all of them are compared with one another, in blocks of bounded size, so that any two
+texts that share a bucket and are similar end up in one group. Equal texts are one text from the start, so thousands of
+copies cost as much as one.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from changerelay.session import checkpoint_dir, ship_package
 
 SLOTS, ROWS = 128, 4
 SHINGLE = 5
+#: Texts and characters in a block of texts that are all compared with one another.
+BLOCK_TEXTS, BLOCK_CHARS = 500, 4_000_000
 
 
 def shingle_bags(words: Words, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,6 +90,47 @@ def bag_overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
     return common / np.maximum(np.bincount(pair, weight, len(left)) - common, 1)
 
 
+def all_overlaps(texts: pa.Array | pa.ChunkedArray, few: int = 16) -> np.ndarray:
+    """Weighted Jaccard similarity of every text with every other one, as ``bag_overlap`` has it. The diagonal means nothing."""
+    document, element, weight = shingle_bags(Words(texts))
+    n, total = len(texts), np.bincount(document, weight, len(texts))
+    # A shingle that a text has three times is three units, so that shared units add up to the smaller weights.
+    unit = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    own, document = mixed(np.repeat(element, weight) + unit.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), np.repeat(document, weight)
+    by = np.argsort(own, kind="stable")
+    own, document = own[by], document[by]
+    start = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else by
+    count = np.diff(np.append(start, len(own)))
+    common = np.zeros(n * n)
+    for c in np.unique(count[(count > 1) & (count <= few)]):
+        holders, (i, j) = document[start[count == c][:, None] + np.arange(c)], np.triu_indices(c, 1)
+        common += np.bincount((holders[:, i] * n + holders[:, j]).ravel(), minlength=n * n)
+    common = common.reshape(n, n)
+    common = common + common.T
+    # Units that many texts share are multiplied out instead of listing their pairs.
+    wide = np.flatnonzero(count > few)
+    for at in range(0, len(wide), 2048):
+        part = wide[at:at + 2048]
+        column = np.repeat(np.arange(len(part)), count[part])
+        place = np.arange(len(column)) - np.repeat(np.cumsum(count[part]) - count[part], count[part]) + start[part][column]
+        has = np.zeros((n, len(part)), np.float32)
+        has[document[place], column] = 1
+        common += has @ has.T
+    return common / np.maximum(total[:, None] + total[None, :] - common, 1)
+
+
+def joining_pairs(alike: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs out of ``alike`` (a symmetric matrix) that join all groups which any of its pairs joins, each of them needed."""
+    group, found = group.copy(), []
+    for i in range(len(group)):
+        others = np.flatnonzero(alike[i] & (group != group[i]))
+        if len(others):
+            joined, at = np.unique(group[others], return_index=True)
+            found += [(i, int(j)) for j in others[at]]
+            group[np.isin(group, joined)] = group[i]
+    return found
+
+
 def _text_keys(text: str):
     """96 bits that tell texts apart."""
     return {"_k1": F.xxhash64(text), "_k2": F.hash(text)}
@@ -100,7 +145,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     spark = docs.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumns(_text_keys("text"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumns(_text_keys("text")) \
+        .withColumn("chars", F.length("text"))
 
     def sign(batches):
         for batch in portions(batches, "text"):
@@ -108,11 +154,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             signatures = bag_signatures(*bags, batch.num_rows)
             some = np.bincount(bags[0], minlength=batch.num_rows) > 0
             column = pa.array([r.tobytes() if s else None for r, s in zip(signatures, some, strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), batch.column(3), column], names=["id", "_k1", "_k2", "signature"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), batch.column(3), batch.column(4), column], names=["id", "_k1", "_k2", "chars", "signature"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    signed = rows.mapInArrow(sign, f"id {kind}, _k1 long, _k2 int, signature binary").checkpoint()
-    texts = signed.filter("signature is not null").groupBy("_k1", "_k2").agg(F.min("id").alias("first"), F.first("signature").alias("signature")) \
+    signed = rows.mapInArrow(sign, f"id {kind}, _k1 long, _k2 int, chars int, signature binary").checkpoint()
+    texts = signed.filter("signature is not null").groupBy("_k1", "_k2").agg(F.min("id").alias("first"), F.first("signature").alias("signature"), F.first("chars").alias("chars")) \
         .withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
     width = 2 * ROWS
@@ -134,17 +180,36 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     likely = pairs.join(signs.withColumnsRenamed({"node": "a", "signature": "sa"}), "a").join(signs.withColumnsRenamed({"node": "b", "signature": "sb"}), "b") \
         .select("a", "b", "sa", "sb").mapInArrow(alike, "a long, b long").checkpoint()
 
-    needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", "first", "_k1", "_k2"), "node")
-    whole = rows.join(needed, (rows["_k1"] == needed["_k1"]) & (rows["_k2"] == needed["_k2"]) & rows["id"].eqNullSafe(needed["first"])) \
-        .select("node", "text").groupBy("node").agg(F.first("text").alias("text"))
+    def whole(nodes: DataFrame) -> DataFrame:
+        needed = nodes.distinct().join(texts.select("node", "first", "_k1", "_k2"), "node")
+        return rows.join(needed, (rows["_k1"] == needed["_k1"]) & (rows["_k2"] == needed["_k2"]) & rows["id"].eqNullSafe(needed["first"])) \
+            .select("node", "text").groupBy("node").agg(F.first("text").alias("text"))
 
     def verify(batches):
         for batch in portions(batches, "ta"):
             yield batch.select(["a", "b"]).filter(pa.array(bag_overlap(batch.column(2), batch.column(3)) >= least))
 
-    links = likely.join(whole.withColumnsRenamed({"node": "a", "text": "ta"}), "a").join(whole.withColumnsRenamed({"node": "b", "text": "tb"}), "b") \
+    ab = whole(likely.select(F.explode(F.array("a", "b")).alias("node")))
+    links = likely.join(ab.withColumnsRenamed({"node": "a", "text": "ta"}), "a").join(ab.withColumnsRenamed({"node": "b", "text": "tb"}), "b") \
         .select("a", "b", "ta", "tb").mapInArrow(verify, "a long, b long").checkpoint()
 
+    # The first and the last text of a bucket have met all others there; the rest have not met one another.
+    rest = bands.join(ends, "bucket").filter("node > first and node < last").select("bucket", "node") \
+        .join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = rest.join(texts.select("node", "chars"), "node").groupBy("bucket") \
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars")).filter("low < high") \
+        .select("bucket", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: (i != block) | (F.col("blocks") == 1))
+    met = rest.join(apart, "bucket").select("bucket", "node", "root", F.explode(F.transform(others, lambda i: F.struct(F.least(i, block), F.greatest(i, block)))).alias("blocks")).checkpoint()
+
+    def join_groups(table: pa.Table) -> pa.Table:
+        node = table.column("node").to_numpy()
+        pairs = np.array(joining_pairs(all_overlaps(table.column("text")) >= least, table.column("root").to_numpy()), np.int64).reshape(-1, 2)
+        return pa.table({"a": node[pairs].max(axis=1), "b": node[pairs].min(axis=1)})
+
+    links = links.unionAll(met.join(whole(met.select("node")), "node").groupBy("bucket", "blocks").applyInArrow(join_groups, "a long, b long").distinct()).checkpoint()
+
     roots = connected_components(links)
     count = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     grouped = texts.select("node", "_k1", "_k2", "first").join(roots, "node", "left").join(count, "node", "left").withColumn("root", F.coalesce("root", "node"))

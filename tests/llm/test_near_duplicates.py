@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from changerelay.llm.near_duplicates import bag_overlap, bag_signatures, drop_near_duplicates, near_duplicate_groups
+from changerelay.llm.near_duplicates import all_overlaps, bag_overlap, bag_signatures, drop_near_duplicates, joining_pairs, near_duplicate_groups
 
 
 def bag(text):
@@ -51,6 +51,31 @@ def test_overlap_matches_the_definition():
     assert got.tolist() == pytest.approx([similarity(*p) for p in pairs])
 
 
+def test_all_overlaps_match_those_of_pairs():
+    rng = random.Random(3)
+    base = texts(rng, 80)
+    rows = [edited(rng, base, rng.randrange(12)) for _ in range(40)] + [" ".join(rng.choices("ab", k=rng.randrange(60))) for _ in range(30)] + [None, "", "a", "a"]
+    got = all_overlaps(pa.array(rows, pa.string()))
+    assert all(got[i, j] == pytest.approx(similarity(a, b)) for i, a in enumerate(rows) for j, b in enumerate(rows) if i != j)
+
+
+def test_joining_pairs_connect_what_is_alike():
+    alike = np.zeros((6, 6), bool)
+    for i, j in [(0, 1), (1, 2), (0, 2), (3, 4)]:
+        alike[i, j] = alike[j, i] = True
+    assert joining_pairs(alike, np.array([7, 8, 9, 5, 5, 6])) == [(0, 1), (0, 2)]
+
+
+def test_near_duplicates_inside_a_family_of_looser_variants_are_one_group(spark):
+    rng = random.Random(11)
+    shared = texts(rng)
+    page = lambda own: f"{shared} " + " ".join(f"own{rng.randrange(10**9)}" for _ in range(own))
+    rows = [(i, page(20 if i % 100 == 0 else 60)) for i in range(3000)]
+    got = {r.doc_id: r for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(r.group_id == (0 if i % 100 == 0 else i) for i, r in got.items())
+    assert all((r.n_links > 0) == (i % 100 == 0) for i, r in got.items())
+
+
 def test_groups_match_brute_force(spark):
     rng = random.Random(7)
     rows = []
