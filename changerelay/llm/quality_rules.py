@@ -4,7 +4,8 @@ Besides rules on one text, lines are judged across documents. A line that many d
 notices, cookie banners) is removed, and a document that loses most of its words that way is rejected.
 
 Copies of one document are no sign of such a line: a page that was crawled a thousand times shows each of its lines a
-thousand times. So documents that show a line after the same preceding line count once.
+thousand times. So equal texts count once, and a text counts only if it has enough words besides the lines that many
+show: slightly edited copies of one page have not.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changerelay.llm.text import SPACES, WORD, without
+from changerelay.session import checkpoint_dir
 
 SYMBOLS = r"[#*$%&|<>]"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -57,23 +59,30 @@ def _normal(line: Column) -> Column:
 
 
 def common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
-                 most_documents: int = 20) -> DataFrame:
+                 most_documents: int = 20, least_share: float = 0.3) -> DataFrame:
     """For each document that has any: ``lines``, the hashes of its lines that over ``most_documents`` different
     documents of its host show, and ``words`` in them.
 
-    Lines are compared in lower case and with single spaces. Documents without a host are a host of their own.
+    Only documents count that have 10 words and ``least_share`` of their words in other lines. Lines are compared in
+    lower case and with single spaces. Documents without a host are a host of their own.
     ``id`` and ``version``, a hash of the text, say which document it is.
     """
+    checkpoint_dir(docs.sparkSession)
     lines = docs.select(
         F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.coalesce(F.concat(F.lit("="), host_column), F.lit("")).alias("host"),
-        F.filter(F.split(text_column, "\n"), lambda x: x.rlike(WORD)).alias("every"))
-    lines = lines.select("id", "version", "host", "every", F.posexplode("every").alias("i", "text"))
-    lines = lines.select("id", "version", "host", _normal(F.col("text")).alias("line"), F.regexp_count("text", F.lit(WORD)).alias("words"),
-                         _normal(F.coalesce(F.get("every", F.col("i") - 1), F.get("every", F.col("i") + 1))).alias("beside"))
-    common = lines.groupBy("host", "line").agg(F.count_distinct("beside").alias("documents")).filter(F.col("documents") > most_documents)
-    found = lines.select("id", "version", "host", "line", "words").join(common.select("host", "line"), ["host", "line"])
-    return found.groupBy("id", "version", "line").agg(F.count_if(F.lit(True)).alias("times"), F.max("words").alias("words")) \
-        .groupBy("id", "version").agg(F.collect_list("line").alias("lines"), F.sum(F.col("times") * F.col("words")).alias("words"))
+        F.transform(F.filter(F.split(text_column, "\n"), lambda x: x.rlike(WORD)),
+                    lambda x: F.struct(x.alias("text"), F.regexp_count(x, F.lit(WORD)).alias("words"))).alias("every"))
+    lines = lines.select("id", "version", "host", F.aggregate("every", F.lit(0), lambda n, x: n + x["words"]).alias("n_words"), F.inline("every")) \
+        .select("id", "version", "host", "n_words", _normal(F.col("text")).alias("line"), "words")
+    often = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("documents")).filter(F.col("documents") > most_documents)
+    shown = lines.join(often.select("host", "line"), ["host", "line"]) \
+        .groupBy("id", "version", "host", "line").agg(F.sum("words").alias("words"), F.first("n_words").alias("n_words")).checkpoint()
+    left = F.first("n_words") - F.sum("words")
+    own = shown.groupBy("id", "version", "host").agg(((left >= 10) & (left >= least_share * F.first("n_words"))).alias("own")).filter("own")
+    common = shown.join(own.select("version", "host").distinct(), ["version", "host"], "left_semi") \
+        .groupBy("host", "line").agg(F.count_distinct("version").alias("documents")).filter(F.col("documents") > most_documents)
+    return shown.join(common.select("host", "line"), ["host", "line"]) \
+        .groupBy("id", "version").agg(F.collect_list("line").alias("lines"), F.sum("words").alias("words"))
 
 
 def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
@@ -84,7 +93,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``least_share`` of its words left. The text and its other columns stay as they are.
     """
     docs = without(docs, "kept", "_version", "_id", "_lost")
-    common = common_lines(docs, id_column, text_column, host_column, most_documents) \
+    common = common_lines(docs, id_column, text_column, host_column, most_documents, least_share) \
         .select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("words").alias("_lost"))
     measured = text_measures(docs.withColumn("_own", F.xxhash64(text_column)), text_column)
     if text_column not in (id_column, host_column):
@@ -98,7 +107,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def clean_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
                     most_documents: int = 20, least_share: float = 0.3) -> DataFrame:
     """The documents that ``judge_documents`` keeps, without their hosts' common lines, in the columns given."""
-    common = common_lines(docs, id_column, text_column, host_column, most_documents) \
+    common = common_lines(docs, id_column, text_column, host_column, most_documents, least_share) \
         .select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("words").alias("_lost"), F.col("lines").alias("_common"))
     measured = text_measures(docs.select(F.struct(*docs.columns).alias("_given"), F.col(id_column).alias("_own_id"), F.col(text_column).alias("_text"),
                                          F.xxhash64(text_column).alias("_own")), "_text")

@@ -41,3 +41,14 @@ def test_lines_common_in_a_host_are_removed_and_depleted_documents_rejected(spar
     assert sorted(r.doc_id for r in clean.collect()) == sorted(r[0] for r in rows if r[0] not in (100, 102))
     assert got[3] == f"{own(3, 30)}\n{own(-4, 5)}" and got[101].endswith(menu) and got[220] == rows[60][1]
     assert judge_documents(docs.limit(0)).count() == clean_documents(docs.limit(0)).count() == 0
+
+
+def test_lines_count_once_for_each_different_document(spark):
+    own = lambda i, n: " ".join(f"own{i}x{j}" for j in range(n))
+    menu = "Home and more\nAbout us\nContact"
+    rows = [(i, f"{menu}\n{own(i, 30)}", "menu") for i in range(30)]
+    rows += [(100, "\n".join(f"{own(100 + i, 9)}\nagain" for i in range(40)), "one")]
+    article = [own(200 + i, 12) for i in range(10)]
+    rows += [(200 + i, "\n".join([*article, f"seen {i} times"]), "copies") for i in range(40)]
+    got = {r.doc_id: r.text for r in clean_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: own(i, 30) if i < 100 else text for i, text, _ in rows}
