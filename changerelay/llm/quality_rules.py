@@ -58,10 +58,14 @@ def _normal(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, SPACES, " "))))
 
 
+def _host(column: str) -> Column:
+    return F.coalesce(F.concat(F.lit("="), column), F.lit(""))
+
+
 def common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
-                 most_documents: int = 20, least_share: float = 0.3) -> DataFrame:
-    """For each document that has any: ``lines``, the hashes of its lines that over ``most_documents`` different
-    documents of its host show, and ``words`` in them.
+                 most_documents: int = 20, least_share: float = 0.3, most_share: float = 0.04) -> DataFrame:
+    """For each document that has any: ``lines``, the hashes of its lines that over ``most_share`` of the
+    different documents of its host show, and over ``most_documents`` of them, and ``words`` in them.
 
     Only documents count that have 10 words and ``least_share`` of their words in other lines. Lines are compared in
     lower case and with single spaces. Documents without a host are a host of their own.
@@ -69,31 +73,35 @@ def common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     checkpoint_dir(docs.sparkSession)
     lines = docs.select(
-        F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.coalesce(F.concat(F.lit("="), host_column), F.lit("")).alias("host"),
+        F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), _host(host_column).alias("host"),
         F.transform(F.filter(F.split(text_column, "\n"), lambda x: x.rlike(WORD)),
                     lambda x: F.struct(x.alias("text"), F.regexp_count(x, F.lit(WORD)).alias("words"))).alias("every"))
     lines = lines.select("id", "version", "host", F.aggregate("every", F.lit(0), lambda n, x: n + x["words"]).alias("n_words"), F.inline("every")) \
         .select("id", "version", "host", "n_words", _normal(F.col("text")).alias("line"), "words")
-    often = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("documents")).filter(F.col("documents") > most_documents)
-    shown = lines.join(often.select("host", "line"), ["host", "line"]) \
-        .groupBy("id", "version", "host", "line").agg(F.sum("words").alias("words"), F.first("n_words").alias("n_words")).checkpoint()
+    # A share of the host, so that ordinary lines don't become common as the corpus grows.
+    hosts = docs.filter(F.col(text_column).isNotNull()).select(_host(host_column).alias("host"), F.xxhash64(text_column).alias("version")) \
+        .groupBy("host").agg(F.greatest(F.lit(most_documents), most_share * F.count_distinct("version")).alias("most"))
+    often = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("documents")).filter(F.col("documents") > most_documents) \
+        .join(hosts, "host").filter("documents > most")
+    shown = lines.join(often.select("host", "line", "most"), ["host", "line"]) \
+        .groupBy("id", "version", "host", "line").agg(F.sum("words").alias("words"), F.first("n_words").alias("n_words"), F.first("most").alias("most")).checkpoint()
     left = F.first("n_words") - F.sum("words")
     own = shown.groupBy("id", "version", "host").agg(((left >= 10) & (left >= least_share * F.first("n_words"))).alias("own")).filter("own")
     common = shown.join(own.select("version", "host").distinct(), ["version", "host"], "left_semi") \
-        .groupBy("host", "line").agg(F.count_distinct("version").alias("documents")).filter(F.col("documents") > most_documents)
+        .groupBy("host", "line").agg(F.count_distinct("version").alias("documents"), F.first("most").alias("most")).filter("documents > most")
     return shown.join(common.select("host", "line"), ["host", "line"]) \
         .groupBy("id", "version").agg(F.collect_list("line").alias("lines"), F.sum("words").alias("words"))
 
 
 def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
-                    most_documents: int = 20, least_share: float = 0.3) -> DataFrame:
+                    most_documents: int = 20, least_share: float = 0.3, most_share: float = 0.04) -> DataFrame:
     """Adds the measures of ``text_measures`` and ``kept`` (boolean), which replace columns of these names.
 
     A document is kept unless it fails the base rules or, without its host's common lines, has under 10 words or under
     ``least_share`` of its words left. The text and its other columns stay as they are.
     """
     docs = without(docs, "kept", "_version", "_id", "_lost")
-    common = common_lines(docs, id_column, text_column, host_column, most_documents, least_share) \
+    common = common_lines(docs, id_column, text_column, host_column, most_documents, least_share, most_share) \
         .select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("words").alias("_lost"))
     measured = text_measures(docs.withColumn("_own", F.xxhash64(text_column)), text_column)
     if text_column not in (id_column, host_column):
@@ -105,9 +113,9 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def clean_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
-                    most_documents: int = 20, least_share: float = 0.3) -> DataFrame:
+                    most_documents: int = 20, least_share: float = 0.3, most_share: float = 0.04) -> DataFrame:
     """The documents that ``judge_documents`` keeps, without their hosts' common lines, in the columns given."""
-    common = common_lines(docs, id_column, text_column, host_column, most_documents, least_share) \
+    common = common_lines(docs, id_column, text_column, host_column, most_documents, least_share, most_share) \
         .select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("words").alias("_lost"), F.col("lines").alias("_common"))
     measured = text_measures(docs.select(F.struct(*docs.columns).alias("_given"), F.col(id_column).alias("_own_id"), F.col(text_column).alias("_text"),
                                          F.xxhash64(text_column).alias("_own")), "_text")

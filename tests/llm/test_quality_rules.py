@@ -52,3 +52,12 @@ def test_lines_count_once_for_each_different_document(spark):
     rows += [(200 + i, "\n".join([*article, f"seen {i} times"]), "copies") for i in range(40)]
     got = {r.doc_id: r.text for r in clean_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert got == {i: own(i, 30) if i < 100 else text for i, text, _ in rows}
+
+
+def test_whether_a_line_is_common_does_not_depend_on_the_size_of_its_host(spark):
+    own = lambda i: " ".join(f"own{i}x{j}" for j in range(15))
+    line = lambda i: "menu of all" if i % 10 == 0 else "now and then" if i % 50 == 1 else f"line {i}"
+    for n in (500, 3000):
+        docs = spark.createDataFrame([(i, f"{own(i)}\n{line(i)}", "a") for i in range(n)], "doc_id long, text string, source string")
+        cut = {r.doc_id for r in clean_documents(docs).collect() if "\n" not in r.text}
+        assert cut == set(range(0, n, 10))
