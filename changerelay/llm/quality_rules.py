@@ -36,16 +36,14 @@ def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
         "n_words": F.size("_words").cast("long"), "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_hashes": F.transform("_words", lambda w: F.xxhash64(w))})
-    # Each window as one number: a hash in the high bits, its place in the low ones. Sorted, equal windows are neighbours.
+    # Each window as its hash and its place. Sorted, equal windows are neighbours.
     n = F.size("_hashes")
-    places = F.when(n <= 1 << 12, 1 << 12).when(n <= 1 << 18, 1 << 18).otherwise(1 << 30).cast("long")
-    high = lambda x: x.bitwiseAND(-F.col("_places"))
-    out = out.withColumn("_places", places).withColumn("_windows", F.sort_array(F.transform(
+    out = out.withColumn("_windows", F.sort_array(F.transform(
         F.slice("_hashes", F.lit(1), F.greatest(n - 4, F.lit(0))),
-        lambda h, i: high(F.xxhash64(h, *[F.get("_hashes", i + j) for j in range(1, 5)])).bitwiseOR(i.cast("long")))))
-    same = lambda x, i: F.coalesce(high(F.get("_windows", i)) == high(x), F.lit(False))
+        lambda h, i: F.struct(F.xxhash64(h, *[F.get("_hashes", i + j) for j in range(1, 5)]).alias("hash"), i.alias("place")))))
+    same = lambda x, i: F.coalesce(F.get("_windows", i)["hash"] == x["hash"], F.lit(False))
     out = out.withColumn("_repeats", F.sort_array(F.transform(
-        F.filter("_windows", lambda x, i: same(x, i + 1) | same(x, i - 1)), lambda x: x.bitwiseAND(F.col("_places") - 1))))
+        F.filter("_windows", lambda x, i: same(x, i + 1) | same(x, i - 1)), lambda x: x["place"])))
     fresh = F.transform("_repeats", lambda p, i: F.least(F.lit(5), F.coalesce(F.get("_repeats", i + 1) - p, F.lit(5))))
     out = out.withColumn("n_repeat_words", F.aggregate(fresh, F.lit(0).cast("long"), lambda a, x: a + x))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from changerelay.llm.quality_rules import clean_documents, judge_documents, text_measures
 
 SCHEMA = "doc_id long, text string, source string, kept string, n_words string"
@@ -61,3 +63,8 @@ def test_whether_a_line_is_common_does_not_depend_on_the_size_of_its_host(spark)
         docs = spark.createDataFrame([(i, f"{own(i)}\n{line(i)}", "a") for i in range(n)], "doc_id long, text string, source string")
         cut = {r.doc_id for r in clean_documents(docs).collect() if "\n" not in r.text}
         assert cut == set(range(0, n, 10))
+
+
+def test_different_windows_of_very_long_texts_are_told_apart(spark):
+    docs = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1_000_000)), lambda i: i.cast("string")), " ").alias("text"))
+    assert text_measures(docs).first().n_repeat_words == 0
