@@ -69,8 +69,8 @@ def fit_language_model(docs: DataFrame, text_column: str, language_column: str,
     """A model from about ``each`` texts of every language, those whose hash is smallest; None if no text has one."""
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).filter(
         "language is not null and text is not null")
-    count = {r["language"]: r["n"] for r in docs.filter(F.col(language_column).isNotNull()).groupBy(F.col(language_column).alias("language"))
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Copies are picked or left together, so a language's share follows from its different texts.
+    count = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not count:
         return None
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in count.items() for x in (k, each / n)]), F.col("language"))

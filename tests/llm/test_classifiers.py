@@ -43,6 +43,15 @@ def test_languages_are_told_apart_on_new_texts(spark):
     assert fit_language_model(docs.limit(0), "text", "lang") is None and identify_languages(docs.limit(0), model).count() == 0
 
 
+def test_a_language_mostly_of_copies_is_learned_from_its_other_texts(spark):
+    rng = random.Random(8)
+    rows = [(text(rng, k), k) for k in ("one", "two") for _ in range(60)]
+    copies = spark.range(200_000).selectExpr("'ba ba' text", "'two' lang")
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string").unionAll(copies), "text", "lang")
+    fresh = spark.createDataFrame([(text(rng, k), k) for k in ("one", "two") for _ in range(40)], "text string, lang string")
+    assert all(r.lang_pred == r.lang for r in identify_languages(fresh, model).collect())
+
+
 def test_quality_is_learned_without_bad_examples(spark):
     rng = random.Random(6)
     make = lambda good: text(rng, "one") if good else " ".join(w + "$$$" for w in text(rng, "one").split())
