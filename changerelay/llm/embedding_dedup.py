@@ -1,6 +1,6 @@
 """Near-duplicate vectors: all pairs of one label above a cosine, found exactly with cover trees.
 
-A cover tree nests its points in balls whose radii halve from level to level. Two trees are searched together: a pair
+A cover tree nests its points in balls whose radii halve from level to level, down to balls of a few points. Two trees are searched together: a pair
 of nodes whose balls are too far apart holds no link, one whose balls are close enough holds nothing but links, and
 only the rest is opened. Links are counted and merged into components in the task, so no list of pairs is written.
 
@@ -24,6 +24,8 @@ from changerelay.session import checkpoint_dir, ship_package
 
 #: Rounding errors of distances stay far below this.
 _SLACK = 1e-6
+#: Nodes of at most this many points aren't divided further: comparing all their points at once is quicker.
+LEAF = 64
 
 
 class CoverTree:
@@ -50,23 +52,28 @@ class CoverTree:
             self.children.append([])
             if parent >= 0:
                 self.children[parent].append(node)
-            if end - begin == 1:
+            if end - begin <= LEAF:
                 continue
             while size > self.radius[node] and size > _SLACK:
                 size /= 2
-            if size <= _SLACK:  # points that can't be told apart: a level of single points ends the tree
-                levels += [(i, i + 1, int(self.order[i]), 0.0, node) for i in range(begin, end)]
+            if size <= _SLACK:  # points that can't be told apart
+                levels += [(i, min(i + LEAF, end), int(self.order[i]), 0.0, node) for i in range(begin, end, LEAF)]
                 continue
-            at, left = begin, self.order[begin:end].copy()
-            while len(left):
+            at, left, alone = begin, self.order[begin:end].copy(), []
+            while len(left) and len(alone) < LEAF:  # after that many balls of few points, the rest isn't worth dividing
                 near = distance(self.points[left], self.points[centre if at == begin else left[0]]) <= size
                 near[0] |= at != begin
-                inside = left[near]
+                inside, left = left[near], left[~near]
                 if at == begin:
                     inside = np.concatenate([[centre], inside[inside != centre]])
+                elif len(inside) < LEAF // 4:  # balls of few points share a leaf, whatever its radius
+                    alone.append(inside)
+                    continue
                 self.order[at:at + len(inside)] = inside
                 levels.append((at, at + len(inside), int(inside[0]), size, node))
-                at, left = at + len(inside), left[~near]
+                at += len(inside)
+            self.order[at:end] = np.concatenate([*alone, left])
+            levels += [(i, min(i + LEAF, end), int(self.order[i]), size, node) for i in range(at, end, LEAF)]
         return 0
 
 
@@ -96,14 +103,17 @@ def search(left: CoverTree, right: CoverTree, least: float, weight: np.ndarray,
             full &= (p != q) | (left.radius[p] * 2 < reach - _SLACK)
         for a, b in zip(p[full].tolist(), q[full].tolist(), strict=True):
             ranges.append((a, b))
-        one = (left.end[p] - left.begin[p] == 1) & (right.end[q] - right.begin[q] == 1)
+        one = (left.end[p] - left.begin[p] <= LEAF) & (right.end[q] - right.begin[q] <= LEAF)
         last = open_ & ~full & one
-        if same:
-            last &= p != q
-        a, b = left.centre[p[last]], right.centre[q[last]]
-        linked = (left.points[a] * right.points[b]).sum(axis=1) >= least if len(a) else np.zeros(0, bool)
-        pairs_a.append(a[linked])
-        pairs_b.append(b[linked] + offset)
+        for i, j in zip(p[last].tolist(), q[last].tolist(), strict=True):
+            a, b = left.order[left.begin[i]:left.end[i]], right.order[right.begin[j]:right.end[j]]
+            near_a, near_b = np.nonzero(left.points[a] @ right.points[b].T >= least - _SLACK)
+            if same and i == j:
+                near_a, near_b = near_a[near_a < near_b], near_b[near_a < near_b]
+            a, b = a[near_a], b[near_b]
+            linked = (left.points[a] * right.points[b]).sum(axis=1) >= least
+            pairs_a.append(a[linked])
+            pairs_b.append(b[linked] + offset)
         rest = np.flatnonzero(open_ & ~full & ~one)
         next_p, next_q = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for a, b in zip(p[rest].tolist(), q[rest].tolist(), strict=True):
@@ -138,7 +148,7 @@ def search(left: CoverTree, right: CoverTree, least: float, weight: np.ndarray,
             root = root if (root[points] == root[pairs]).all() else _merged(root, points, pairs)
     total[left.order] += np.cumsum(shift[0])[:len(left.order)]
     total[right.order + offset] += np.cumsum(shift[1])[:len(right.order)]
-    a, b = np.concatenate(pairs_a), np.concatenate(pairs_b)
+    a, b = (np.concatenate([np.zeros(0, np.int64), *pairs]) for pairs in (pairs_a, pairs_b))
     np.add.at(total, a, weight[b])
     np.add.at(total, b, weight[a])
     return total, _merged(root, a, b)
