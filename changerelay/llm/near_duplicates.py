@@ -225,10 +225,14 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
 
     Texts that are NULL or have no words all stay, but for rows that repeat an id and its text.
     """
-    kept = near_duplicate_groups(docs, id_column, text_column, least).filter("kept").select(F.col(id_column).alias("_id"), "_k1", "_k2").distinct()
-    keyed = docs.select(F.struct(*docs.columns).alias("_given"), F.col(id_column).alias("_own"), *[c.alias(f"{k}_own") for k, c in _text_keys(text_column).items()])
-    match = (F.col("_k1_own") == F.col("_k1")) & (F.col("_k2_own") == F.col("_k2")) & F.col("_own").eqNullSafe(F.col("_id"))
-    return keyed.join(kept, match, "left_semi").dropDuplicates(["_k1_own", "_k2_own", "_own"]).select("_given.*")
+    def name(column: str):
+        return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
+
+    # One key, without NULL, for the join and for dropping repeated rows: the documents are shuffled once.
+    key = ["_k1", "_k2", "_name"]
+    kept = near_duplicate_groups(docs, id_column, text_column, least).filter("kept").select("_k1", "_k2", name(id_column).alias("_name"))
+    keyed = docs.select(F.struct(*docs.columns).alias("_given"), name(id_column).alias("_name"), *[c.alias(k) for k, c in _text_keys(text_column).items()])
+    return keyed.join(kept, key, "left_semi").dropDuplicates(key).select("_given.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
