@@ -73,15 +73,16 @@ def common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     lines = docs.select(
         F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), _host(host_column).alias("host"),
         F.transform(F.filter(F.split(text_column, "\n"), lambda x: x.rlike(WORD)),
-                    lambda x: F.struct(x.alias("text"), F.regexp_count(x, F.lit(WORD)).alias("words"))).alias("every"))
+                    lambda x, i: F.struct(x.alias("text"), F.regexp_count(x, F.lit(WORD)).alias("words"), i.alias("place"))).alias("every"))
     lines = lines.select("id", "version", "host", F.aggregate("every", F.lit(0), lambda n, x: n + x["words"]).alias("n_words"), F.inline("every")) \
-        .select("id", "version", "host", "n_words", _normal(F.col("text")).alias("line"), "words")
+        .select("id", "version", "host", "n_words", _normal(F.col("text")).alias("line"), "words", "place")
     # A share of the host, so that ordinary lines don't become common as the corpus grows.
     hosts = docs.filter(F.col(text_column).isNotNull()).select(_host(host_column).alias("host"), F.xxhash64(text_column).alias("version")) \
         .groupBy("host").agg(F.greatest(F.lit(most_documents), most_share * F.count_distinct("version")).alias("most"))
     often = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("documents")).filter(F.col("documents") > most_documents) \
         .join(hosts, "host").filter("documents > most")
-    shown = lines.join(often.select("host", "line", "most"), ["host", "line"]) \
+    # Rows that repeat an id and its text show each of their lines at the same places, which count once.
+    shown = lines.join(often.select("host", "line", "most"), ["host", "line"]).dropDuplicates(["id", "version", "host", "line", "place"]) \
         .groupBy("id", "version", "host", "line").agg(F.sum("words").alias("words"), F.first("n_words").alias("n_words"), F.first("most").alias("most")).checkpoint()
     left = F.first("n_words") - F.sum("words")
     own = shown.groupBy("id", "version", "host").agg(((left >= 10) & (left >= least_share * F.first("n_words"))).alias("own")).filter("own")

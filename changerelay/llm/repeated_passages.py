@@ -190,5 +190,5 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     holds, and the SHA-256 of the words that stay, joined by one space."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     kept = remove_repeated_passages(docs)
-    joined = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " "), "^ | $", "")
+    joined = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, " "), r"^ | \z", "")
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256"))
