@@ -20,7 +20,7 @@ def test_values_that_end_in_a_newline_are_refused(spark):
 
 
 def test_a_retry_without_envelopes_empties_its_own_tick_only(spark, scratch):
-    one = spark.createDataFrame([("b1", 1, "[]")], "batch_id string, company_id int, payload string")
+    one = spark.createDataFrame([("b1", 1, dt.datetime(2025, 6, 1), "[]")], "batch_id string, company_id int, received_at timestamp_ntz, payload string")
     for tick in ("2025-06-01 00:00:00", "2025-06-01 00:01:00"):
         deliver(one, f"{scratch}/inbox", tick)
     deliver(one.limit(0), f"{scratch}/inbox", "2025-06-01 00:00:00")
