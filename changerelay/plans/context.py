@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,16 @@ class Job:
             return store.current_central_log(self.spark, table, self.state, store.tick_name(self.now))
         return table
 
+    def changes_at(self, *statuses: int):
+        """The outbox changes that are now at one of these status codes; the filter reaches the scan."""
+        def at(column: Column) -> Column:
+            return F.lit(False) if not statuses else reduce(or_, [self.codes.has(column, s) for s in statuses])
+
+        outbox = self.tables.table("outbox")
+        if self.state is None:
+            return outbox.where(at(F.col("status_uid")))
+        return store.changes_at(self.spark, outbox, self.state, at, store.tick_name(self.now))
+
     def dim(self, name: str):
         return self.tables.dim(name)
 

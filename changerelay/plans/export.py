@@ -27,8 +27,8 @@ def _outbox(job: Job) -> DataFrame:
 
 def claimed_batches(job: Job, batch_size: int = N, status: int = READY_TO_SEND) -> DataFrame:
     """Each company's claimed batch: its first N changes at ``status`` in claim order."""
-    ready = ex.ready_changes(_outbox(job), job.dim("branches"), job.codes, status)
-    return ex.claim(ready, batch_size)
+    waiting = ex.company_scope(ex.with_outbox_columns(job.changes_at(status)), job.dim("branches"))
+    return ex.claim(waiting, batch_size)
 
 
 def flagged_batches(job: Job, batch_size: int = N, case_sensitive: bool = False) -> DataFrame:
@@ -119,7 +119,7 @@ def write_export_tick(tick: ExportTick, location: str, now: dt.datetime = DEFAUL
     store.store_tick({
         "batch": tick.batch,
         "envelopes": envelopes.select("batch_id", "company_id", "items", "payload"),
-        "audit": tick.audit,
+        "export_audit": tick.audit,
     }, location, label)
     store.store_statuses(tick.updates, location, label, store.EXPORT_STEP)
 

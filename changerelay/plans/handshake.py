@@ -78,15 +78,19 @@ class HandshakeTick(NamedTuple):
     updates: DataFrame    # (change_uid, new_status_uid) of every answered change
 
 
-def handshake_tick(job: Job, outbox: DataFrame, inbox: DataFrame, batch_size: int = N,
+def handshake_tick(job: Job, outbox: DataFrame | None, inbox: DataFrame, batch_size: int = N,
                    missing_status: int = M, now: dt.datetime = DEFAULT_NOW) -> HandshakeTick:
-    """List in-flight changes, ask the centre, and store the answers, for every company."""
+    """List in-flight changes, ask the centre, and store the answers, for every company.
+
+    Without an ``outbox`` it is the job's own, of which only the in-flight changes are read until its result is.
+    """
     req = written_requests(job, batch_size, outbox)
     ans = answers(job, req, inbox, missing_status, job.claim_is_small(batch_size))
     result = ans.select("company_id", "change_uid", "old_status_uid", "status_uid",
                         job.codes.code_of("status_uid").alias("status"))
     updates = ans.select("change_uid", F.col("status_uid").alias("new_status_uid"))
-    new_outbox = ex.apply_status_updates(outbox, updates, job.claim_bound(batch_size))
+    whole = ex.with_outbox_columns(job.table("outbox")) if outbox is None else outbox
+    new_outbox = ex.apply_status_updates(whole, updates, job.claim_bound(batch_size))
     requests = hs.requests_json(req, ["company_id"]).withColumn("batch_id", request_id(now))
     replies = hs.replies_json(ans, ["company_id"]).withColumn("batch_id", request_id(now))
     return HandshakeTick(result, new_outbox, requests, replies, updates)
@@ -108,9 +112,7 @@ def write_handshake_tick(tick: HandshakeTick, location: str, now: dt.datetime =
 
 def run_handshake_tick(job: Job, batch_size: int = N, missing_status: int = M) -> None:
     """Run and store the handshake of ``job.now`` in ``job.state``, after the ticks stored there."""
-    outbox = ex.with_outbox_columns(job.table("outbox"))
-    write_handshake_tick(handshake_tick(job, outbox, job.table("inbox_log"), batch_size, missing_status, job.now),
-                         job.state, job.now)
+    write_handshake_tick(handshake_tick(job, None, job.table("inbox_log"), batch_size, missing_status, job.now), job.state, job.now)
 
 
 def handshake_round(spark: SparkSession, folder: str, batch_size: int = N, missing_status: int = M) -> DataFrame:

@@ -112,11 +112,11 @@ def numbered_rows(job: Job, accepted: DataFrame, inbox: DataFrame, last_seq: int
     return ing.resequence(fresh, last_seq).select(*APPENDED_COLUMNS)
 
 
-def write_ingest_tick(tick: IngestTick, location: str, now: dt.datetime = DEFAULT_NOW) -> None:
+def write_ingest_tick(tick: IngestTick, location: str, now: dt.datetime = DEFAULT_NOW, label: str | None = None) -> None:
     """Store an ingest tick; run rows are written last, so a batch counts as ingested once its run exists."""
     store.store_tick({"appended": tick.appended, "audit": tick.audit, "outcomes": tick.outcomes,
                       "quarantine": tick.quarantine, "runs": tick.runs},
-                     location, store.tick_name(now), last=("runs",))
+                     location, label or store.tick_name(now), last=("runs",))
 
 
 def run_ingest_tick(job: Job, envelopes: DataFrame) -> None:
