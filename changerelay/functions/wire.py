@@ -35,6 +35,7 @@ INTEGER_PATTERN = r"^-?[0-9]+\z"
 DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?\z"
 # Where a JSON string starts with "{" or an escape, as a key or an element of an array.
 SUSPECT_STRING = r'[\[,]\s*"\s*[{\\]'
+JSON_STRING = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def _strip_ws(c: Column) -> Column:
@@ -57,14 +58,15 @@ def payload_elements(payload: Column) -> Column:
     """The elements of a valid payload as raw JSON texts; a lone object is one element.
 
     A JSON string comes out without its quotes, so one that starts with ``{`` would look like an object.  Payloads that
-    may hold such strings are read with their types too, and elements that are no objects become NULL.
+    may hold such strings are read a second time with all their strings emptied: what still starts with ``{`` is an
+    object, whatever its keys, and other elements become NULL.
     """
     text = _strip_ws(payload)
     texts = F.from_json(payload, T.ArrayType(T.StringType()), STRICT_JSON)
-    typed = F.from_json(payload, T.ArrayType(T.VariantType()), STRICT_JSON)
-    objects = F.zip_with(texts, typed, lambda t, v: F.when(F.schema_of_variant(v).startswith("OBJECT"), t))
+    emptied = F.from_json(F.regexp_replace(payload, JSON_STRING, '""'), T.ArrayType(T.StringType()), STRICT_JSON)
+    objects = F.zip_with(texts, emptied, lambda t, e: F.when(e.startswith("{"), t))
     return (F.when(text.startswith("{"), F.array(text))
-            .when(payload.rlike(SUSPECT_STRING), F.coalesce(objects, texts))
+            .when(payload.rlike(SUSPECT_STRING), objects)
             .otherwise(texts))
 
 

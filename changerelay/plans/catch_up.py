@@ -35,33 +35,35 @@ MOVING_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("company_id",
 PASS_SCHEMA = T.StructType([T.StructField("number", T.IntegerType()), T.StructField("changed", T.LongType()), T.StructField("tick", T.StringType())])
 
 
-def pass_name(now: dt.datetime, number: int) -> str:
-    """The tick label of a pass: after the tick of ``now``, before any later one."""
-    return f"{store.tick_name(now)}-{number:06d}"
+def pass_name(series: str, number: int) -> str:
+    """The tick label of a pass: after the tick that its series is named for, before any later one."""
+    return f"{series}-{number:06d}"
 
 
-def _stored(job: Job, name: str, schema: T.StructType, number: int) -> DataFrame:
-    rows = read_partitioned(job.spark, os.path.join(job.state, name), schema)
-    return rows.where(F.col("tick") == pass_name(job.now, number)).drop("tick")
+def _complete(job: Job, series: str, number: int, changed: int) -> None:
+    row = job.spark.createDataFrame([(number, changed)], "number int, changed long")
+    overwrite_partition(row, os.path.join(job.state, "passes"), "tick", pass_name(series, number))
 
 
-def _complete(job: Job, number: int, changed: int) -> None:
-    row = job.spark.createDataFrame([(number, changed)], "number int, changed long")
-    overwrite_partition(row, os.path.join(job.state, "passes"), "tick", pass_name(job.now, number))
+def complete_passes(job: Job) -> DataFrame:
+    return read_partitioned(job.spark, os.path.join(job.state, "passes"), PASS_SCHEMA)
+
+
+def left_moving(job: Job, tick: str) -> DataFrame:
+    """The changes that the pass of this label left ready or in flight."""
+    return read_partitioned(job.spark, os.path.join(job.state, "moving"), MOVING_SCHEMA).where(F.col("tick") == tick).drop("tick")
 
 
-def last_pass(job: Job) -> tuple[int, int] | None:
-    """Number of the last complete pass at ``job.now`` and how many statuses it changed; None if there is none."""
-    rows = read_partitioned(job.spark, os.path.join(job.state, "passes"), PASS_SCHEMA)
-    row = rows.where(F.col("tick").startswith(store.tick_name(job.now) + "-")).orderBy(F.desc("number")).first()
+def last_pass(job: Job, series: str) -> tuple[int, int] | None:
+    """Number of the last complete pass of a series and how many statuses it changed; None if there is none."""
+    row = complete_passes(job).where(F.col("tick").startswith(series + "-")).orderBy(F.desc("number")).first()
     return None if row is None else (row["number"], row["changed"])
 
 
-def send_all(job: Job, ready: DataFrame, number: int, batch_size: int) -> DataFrame:
+def send_all(job: Job, ready: DataFrame, tick: str, batch_size: int) -> DataFrame:
     """Cuts all ready changes into batches, delivers them to the centre's inbox and audits them; returns the changes with ``superseded``."""
     flagged = ex.superseded_flag(ex.batch_numbers(ready, batch_size), ["company_id", "batch_no"]).checkpoint(eager=True)
     batch = ex.send_position(ex.survivors(flagged), ["company_id", "batch_no"])
-    tick = pass_name(job.now, number)
     padded = [F.lpad(F.col(c).cast("string"), 10, "0") for c in ("company_id", "batch_no")]
     envelopes = wire.encode_changes(batch, ["company_id", "batch_no"]).withColumns({"batch_id": F.concat_ws("-", F.lit(tick), *padded), "received_at": now_lit(job.now)})
     inbox_io.deliver(envelopes, os.path.join(job.state, "inbox"), tick)
@@ -70,20 +72,20 @@ def send_all(job: Job, ready: DataFrame, number: int, batch_size: int) -> DataFr
     return flagged
 
 
-def run_pass(job: Job, number: int, batch_size: int = N) -> int:
+def run_pass(job: Job, series: str, number: int, batch_size: int = N) -> int:
     """Runs and stores one pass over what the pass before left; returns how many changes have another status than before."""
-    tick, log = pass_name(job.now, number), job.tables.table("inbox_log")
-    moving = _stored(job, "moving", MOVING_SCHEMA, number - 1)
+    tick, log = pass_name(series, number), job.tables.table("inbox_log")
+    moving = left_moving(job, pass_name(series, number - 1))
     ready = moving.where(job.codes.has("status_uid", READY_TO_SEND))
     in_flight, replaced = moving.where(job.codes.has("status_uid", MARK_SENT)).select("change_uid"), None
     if not ready.isEmpty():
-        flagged = send_all(job, ready, number, batch_size)
+        flagged = send_all(job, ready, tick, batch_size)
         centre = store.current_central_log(job.spark, log, job.state, tick)
         write_ingest_tick(ingest_tick(job, inbox_io.received_envelopes(job.spark, os.path.join(job.state, "inbox"), tick), centre, job.now), job.state, job.now, tick)
         in_flight = in_flight.unionAll(ex.survivors(flagged).select("change_uid"))
         replaced = flagged.where("superseded").select("change_uid", job.codes.uid_lit(PROCESSED).alias("new_uid"))
     asked = in_flight.checkpoint(eager=True)
-    centre = store.current_central_log(job.spark, log, job.state, pass_name(job.now, number + 1))
+    centre = store.current_central_log(job.spark, log, job.state, pass_name(series, number + 1))
     new = answers(job, asked, centre, READY_TO_SEND, bounded=asked.count() <= BROADCAST_ROW_LIMIT).select("change_uid", F.col("status_uid").alias("new_uid"))
     after = moving.join(new if replaced is None else new.unionAll(replaced), "change_uid", "left").withColumn("new_uid", F.coalesce("new_uid", "status_uid")).checkpoint(eager=True)
     changed = after.where("new_uid != status_uid")
@@ -91,28 +93,37 @@ def run_pass(job: Job, number: int, batch_size: int = N) -> int:
     left = after.withColumn("status_uid", F.col("new_uid")).where(job.codes.has("status_uid", READY_TO_SEND) | job.codes.has("status_uid", MARK_SENT))
     store.store_tick({"moving": left.drop("new_uid")}, job.state, tick)
     count = changed.count()
-    _complete(job, number, count)
+    _complete(job, series, number, count)
     return count
 
 
-def run_catch_up(job: Job, batch_size: int = N) -> int:
-    """Replicates at ``job.now`` until a pass leaves every status as it found it, then writes the outbox anew (``outbox`` in ``job.state``).
+def run_series(job: Job, series: str, start: DataFrame, batch_size: int = N) -> int:
+    """Runs passes over the changes ``start`` (with ``company_id``) until one changes nothing; returns their number.
 
-    Returns the number of passes. Run again at the same time, it goes on where it was stopped; once complete, it changes nothing.
+    A series that was stopped goes on after its last complete pass; a complete one stays as it is.
     """
     checkpoint_dir(job.spark)
-    done = last_pass(job)
+    done = last_pass(job, series)
     if done is None:
-        moving = ex.company_scope(ex.with_outbox_columns(job.changes_at(READY_TO_SEND, MARK_SENT)), job.dim("branches"))
-        store.store_tick({"moving": moving}, job.state, pass_name(job.now, 0))
-        _complete(job, 0, -1)
+        store.store_tick({"moving": start}, job.state, pass_name(series, 0))
+        _complete(job, series, 0, -1)
         done = (0, -1)
     number, changed = done
     while changed:
         number += 1
-        changed = run_pass(job, number, batch_size)
-    whole = store.current_outbox(job.spark, job.tables.table("outbox"), job.state, pass_name(job.now, number + 1))
-    store.store_tick({"outbox": whole}, job.state, store.tick_name(job.now))
+        changed = run_pass(job, series, number, batch_size)
+    return number
+
+
+def run_catch_up(job: Job, batch_size: int = N) -> int:
+    """Replicates at ``job.now`` until a pass leaves every status as it found it, then writes the outbox anew (``outbox`` in ``job.state``).
+
+    Returns the number of passes. Run again at the same time, it goes on where it was stopped; once complete, it changes nothing.
+    """
+    series = store.tick_name(job.now)
+    number = run_series(job, series, ex.company_scope(ex.with_outbox_columns(job.changes_at(READY_TO_SEND, MARK_SENT)), job.dim("branches")), batch_size)
+    whole = store.current_outbox(job.spark, job.tables.table("outbox"), job.state, pass_name(series, number + 1))
+    store.store_tick({"outbox": whole}, job.state, series)
     return number
 
 
@@ -121,6 +132,6 @@ def replication_catch_up(spark: SparkSession, folder: str, batch_size: int = N,
     job = Job(spark, folder, state or scratch_location(spark, "catch-up"), now)
     number = run_catch_up(job, batch_size)
     outbox = spark.read.parquet(f"{job.state}/outbox/tick={store.tick_name(now)}").select("change_uid", "status_uid")
-    centre = store.current_central_log(spark, job.tables.table("inbox_log"), job.state, pass_name(now, number + 1))
+    centre = store.current_central_log(spark, job.tables.table("inbox_log"), job.state, pass_name(store.tick_name(now), number + 1))
     held = centre.select("change_uid").distinct().withColumn("held", F.lit(True))
     return outbox.join(held, "change_uid", "left").select("change_uid", "status_uid", F.coalesce("held", F.lit(False)).alias("at_centre"))

@@ -42,7 +42,7 @@ def test_everything_that_can_arrive_arrives(spark, scratch, folder):
     new = spark.read.parquet(f"{scratch}/state/appended")
     assert sorted(r["central_seq"] for r in new.collect()) == list(range(10, 18))
     again = Job(spark, folder, f"{scratch}/state", NOW + dt.timedelta(minutes=1))
-    assert catch_up.run_catch_up(again, 3) == 1 and catch_up.last_pass(again) == (1, 0)
+    assert catch_up.run_catch_up(again, 3) == 1 and catch_up.last_pass(again, store.tick_name(again.now)) == (1, 0)
 
 
 def test_a_stop_in_the_middle_gives_the_same_tables(spark, scratch, folder, monkeypatch):
