@@ -68,3 +68,41 @@ def test_superseded_versions_are_not_sent(spark, scratch):
     folder = write_tables(spark, os.path.join(scratch, "tables"), outbox=[change(n, table=T1, key="one") for n in range(1, 5)])
     rows = catch_up.replication_catch_up(spark, folder, now=NOW, state=f"{scratch}/state").orderBy("change_uid").collect()
     assert [(r["status_uid"], r["at_centre"]) for r in rows] == [(STATUS[6], False)] * 3 + [(STATUS[2], True)]
+
+
+def simulated(folder: str, size: int) -> dict:
+    """Final status code and presence of each change, row by row."""
+    import duckdb
+
+    rows = duckdb.sql(f"""
+        SELECT o.change_uid, s.status, b.company_id, o.create_date, o.origin_seq, o.table_uid, lower(rtrim(o.primary_key, ' ')) AS key
+        FROM '{folder}/outbox.parquet' o LEFT JOIN '{folder}/branches.parquet' b USING (branch_uid) LEFT JOIN '{folder}/replication_status.parquet' s USING (status_uid)""").fetchall()
+    centre = dict(duckdb.sql(f"""
+        SELECT i.change_uid, arg_max(s.status, i.central_seq) FROM '{folder}/inbox_log.parquet' i JOIN '{folder}/replication_status.parquet' s USING (status_uid) GROUP BY 1""").fetchall())
+    code, known = {r[0]: r[1] for r in rows}, [r for r in rows if r[2] is not None]
+    known.sort(key=lambda r: (r[2], r[3] is not None, r[3], r[4] is not None, r[4] or 0, r[0]))
+    before = None
+    while before != code:
+        before = dict(code)
+        for company in {r[2] for r in known}:
+            ready = [r for r in known if r[2] == company and before[r[0]] == 1]
+            for at in range(0, len(ready), size):
+                newest = {}
+                for r in ready[at:at + size]:
+                    if r[4] is not None:
+                        newest[r[5:]] = max(newest.get(r[5:], r[4]), r[4])
+                for r in ready[at:at + size]:
+                    replaced = r[4] is not None and r[5] is not None and r[6] and r[4] < newest[r[5:]]
+                    code[r[0]] = 6 if replaced else 9
+                    if not replaced:
+                        centre.setdefault(r[0], 5)
+        for r in known:
+            if code[r[0]] == 9:
+                code[r[0]] = {None: 1, 5: 2}.get(centre.get(r[0]), centre.get(r[0]))
+    return {r[0]: (code[r[0]], r[0] in centre) for r in rows}
+
+
+def test_matches_a_plain_simulation(spark, sf_dir):
+    codes = {r["status_uid"]: r["status"] for r in spark.read.parquet(f"{sf_dir}/replication_status.parquet").collect()}
+    rows = catch_up.replication_catch_up(spark, sf_dir, batch_size=50).collect()
+    assert {r["change_uid"]: (codes.get(r["status_uid"]), r["at_centre"]) for r in rows} == simulated(sf_dir, 50)

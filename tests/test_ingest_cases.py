@@ -149,3 +149,11 @@ def test_text_elements_are_not_objects(spark):
     env = spark.createDataFrame([(f"b{i}", p) for i, p in enumerate(payloads)], "batch_id string, payload string")
     rows = {(r.batch_id, r.pos): (r.origin_seq, r.bad_field) for r in wire.decode_changes(env).collect()}
     assert rows == {("b0", 1): (None, "element"), ("b1", 1): (None, "element"), ("b1", 2): (2, None), ("b2", 1): (None, "element")}
+
+
+def test_objects_that_repeat_a_key_stay_objects_and_texts_beside_them_do_not(spark):
+    first, second = wire_item(change(1)), wire_item(change(2))
+    payload = "[" + json.dumps(first)[:-1] + ', "Extra": 1, "Extra": 2}, ' + json.dumps(json.dumps(second)) + "]"
+    table = spark.createDataFrame([("b", payload)], "batch_id string, payload string")
+    rows = [(r.pos, r.change_uid, r.bad_field) for r in wire.decode_changes(table).orderBy("pos").collect()]
+    assert rows == [(1, uid(1, 1), None), (2, None, "element")]
