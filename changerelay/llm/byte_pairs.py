@@ -31,7 +31,9 @@ from changerelay.session import ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words whose tokens a task remembers before it starts anew: a bound on memory, not on what is encoded.
-MOST_WORDS = 500_000
+MOST_WORDS = 200_000
+#: Characters of text that are encoded at a time.
+PORTION = 2_000_000
 
 _NEVER = 1 << 60
 
@@ -147,7 +149,7 @@ def gathered(values: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.nda
 
 def _encoded(batches, model: BytePairs, text_column: str):
     index = None
-    for batch in portions(batches, text_column):
+    for batch in portions(batches, text_column, PORTION):
         if index is None or len(index) > MOST_WORDS:
             index, flat, count = _Numbered(), np.zeros(0, np.int32), np.zeros(0, np.int64)
         codes, known = [], len(index)
@@ -205,6 +207,7 @@ def decode(docs: DataFrame, tokenizer_json: str, ids_column: str = "ids") -> Dat
 def encode_and_decode(docs: DataFrame, tokenizer_json: str, text_column: str = "text") -> DataFrame:
     """Adds ``ids`` and ``decoded`` as ``encode`` and ``decode`` do, in one pass."""
     def run(batches):
+        pa.default_memory_pool().release_unused()  # a reused worker still holds what earlier tasks freed
         model = BytePairs(tokenizer_json)
         return _decoded(_encoded(batches, model, text_column), model, "ids")
 

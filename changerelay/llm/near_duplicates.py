@@ -28,6 +28,8 @@ SLOTS, ROWS = 128, 4
 SHINGLE = 5
 #: Texts and characters in a block of texts that are all compared with one another.
 BLOCK_TEXTS, BLOCK_CHARS = 500, 4_000_000
+#: Characters of text whose shingles a task holds at a time.
+PORTION = 2_000_000
 
 
 def shingle_bags(words: Words, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,7 +151,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         .withColumn("chars", F.length("text"))
 
     def sign(batches):
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", PORTION):
             bags = shingle_bags(Words(batch.column(1)))
             signatures = bag_signatures(*bags, batch.num_rows)
             some = np.bincount(bags[0], minlength=batch.num_rows) > 0
@@ -186,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             .select("node", "text").groupBy("node").agg(F.first("text").alias("text"))
 
     def verify(batches):
-        for batch in portions(batches, "ta"):
+        for batch in portions(batches, "ta", PORTION):
             yield batch.select(["a", "b"]).filter(pa.array(bag_overlap(batch.column(2), batch.column(3)) >= least))
 
     ab = whole(likely.select(F.explode(F.array("a", "b")).alias("node")))
