@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +41,9 @@ def word_counts(docs: DataFrame, text_column: str = "text", shortest: int = 6, f
     return docs.select(F.explode(long).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= fewest)
 
 
-def _letters(words: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Code points of all words end to end, and for each length the word numbers that have it."""
-    points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
-    lengths = np.asarray(pa.compute.utf8_length(words))
-    return points, lengths
-
-
 def _by_length(words: pa.Array):
     """For each length of word: the length, the words' numbers and their letters as a matrix."""
-    points, lengths = _letters(words)
+    points, lengths = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32), np.asarray(pc.utf8_length(words))
     starts = np.cumsum(lengths) - lengths
     for length in np.unique(lengths[lengths > 0]).tolist():
         at = np.flatnonzero(lengths == length)
