@@ -48,6 +48,7 @@ class Job:
     def table(self, name: str):
         table = self.tables.table(name)
         if self.state is not None and name == "outbox":
+            table = store.written_outbox(self.spark, table, self.state)
             return store.current_outbox(self.spark, table, self.state, store.tick_name(self.now))
         if self.state is not None and name == "inbox_log":
             return store.current_central_log(self.spark, table, self.state, store.tick_name(self.now))
@@ -61,6 +62,7 @@ class Job:
         outbox = self.tables.table("outbox")
         if self.state is None:
             return outbox.where(at(F.col("status_uid")))
+        outbox = store.written_outbox(self.spark, outbox, self.state)
         return store.changes_at(self.spark, outbox, self.state, at, store.tick_name(self.now))
 
     def dim(self, name: str):

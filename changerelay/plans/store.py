@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changerelay.schemas import CHANGE_SCHEMA
 from changerelay.sources.partitioned import overwrite_partition, read_partitioned
 from changerelay.sources.tables import BROADCAST_ROW_LIMIT, bounded_broadcast
 
@@ -24,6 +25,9 @@ STATUS_ROWS_SCHEMA = T.StructType([
     T.StructField("step", T.IntegerType()), T.StructField("tick", T.StringType()),
 ])
 
+# Changes captured from business tables, by table and tick.
+CAPTURED_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("source", T.StringType()), T.StructField("tick", T.StringType())])
+
 # Newer statuses of rows in the central log, by insert number.
 CENTRAL_STATUS_SCHEMA = T.StructType([
     T.StructField("central_seq", T.LongType()), T.StructField("status_uid", T.StringType()), T.StructField("tick", T.StringType()),
@@ -62,6 +66,17 @@ def stored_statuses(spark: SparkSession, location: str, before: str | None = Non
     return rows.groupBy("change_uid").agg(F.max_by("status_uid", F.struct("tick", "step")).alias("stored_uid"))
 
 
+def captured_changes(spark: SparkSession, location: str) -> DataFrame:
+    """The changes that captures added to the outbox, with their ``source`` and ``tick``."""
+    return read_partitioned(spark, os.path.join(location, "captured"), CAPTURED_SCHEMA)
+
+
+def written_outbox(spark: SparkSession, outbox: DataFrame, location: str) -> DataFrame:
+    """The outbox with captured changes, each at the status it was written with."""
+    captured = captured_changes(spark, location)
+    return outbox if captured.isEmpty() else outbox.unionByName(captured.select(*outbox.columns))
+
+
 def changes_at(spark: SparkSession, outbox: DataFrame, location: str, at, before: str | None = None) -> DataFrame:
     """The outbox changes whose current status passes the predicate ``at`` (a function of the status column).
 
