@@ -12,6 +12,9 @@ from changerelay.functions import wire as W
 from changerelay.operators import export as ex
 from changerelay.operators import wire
 from changerelay.plans.context import DEFAULT_NOW, Job
+from changerelay.plans.export import export_tick, write_export_tick
+from changerelay.schemas import READY_TO_SEND
+from changerelay.session import checkpoint_dir
 
 
 def settings(job: Job) -> DataFrame:
@@ -76,13 +79,12 @@ def link_gate(spark: SparkSession, folder: str, span: int = C.DEFAULT_SPAN) -> D
 
 def adaptive_claim(job: Job, sizes: DataFrame, size_cap: int) -> DataFrame:
     """Each company's claim with its own size; ``size_cap`` is a literal upper bound on all sizes."""
-    ready = ex.ready_changes(ex.with_outbox_columns(job.table("outbox")), job.dim("branches"), job.codes)
+    ready = ex.company_scope(ex.with_outbox_columns(job.changes_at(READY_TO_SEND)), job.dim("branches"))
     sized = ready.join(sizes.where(F.col("batch_size") > 0).select("company_id", "batch_size"), "company_id", "inner")
+    # No backlog is sorted whole: only what the largest size would claim is ranked by company.
     w = Window.partitionBy("company_id").orderBy(*ex.claim_order())
-    # The literal cap lets Spark apply the per-company limit before the shuffle.
-    return (sized.withColumn("_rank", F.row_number().over(w))
-            .where((F.col("_rank") <= F.lit(size_cap)) & (F.col("_rank") <= F.col("batch_size")))
-            .drop("_rank", "batch_size"))
+    return (ex.claim(sized, size_cap).withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") <= F.col("batch_size")).drop("_rank", "batch_size"))
 
 
 def adaptive_export_tick(job: Job, span: int = C.DEFAULT_SPAN, now: dt.datetime = DEFAULT_NOW):
@@ -91,13 +93,22 @@ def adaptive_export_tick(job: Job, span: int = C.DEFAULT_SPAN, now: dt.datetime
     Returns an ``ExportTick`` (batch, new outbox, audit, status updates), as the
     fixed-size export does; offline links and companies without a link send nothing.
     """
-    from changerelay.plans.export import export_tick
+    flagged, cap = adaptive_batches(job, span)
+    return export_tick(job, cap, now, flagged=flagged)
+
 
-    cfg = settings(job)
-    cap = int(cfg.agg(F.max("max_count")).first()[0] or 0)
+def adaptive_batches(job: Job, span: int = C.DEFAULT_SPAN) -> tuple[DataFrame, int]:
+    """The claims of all companies by their links' sizes, with superseded changes flagged, and the largest size possible."""
+    cap = int(settings(job).agg(F.max("max_count")).first()[0] or 0)
     sizes = gate(state(job, span)).where(F.col("company_id").isNotNull())
-    flagged = ex.superseded_flag(adaptive_claim(job, sizes, cap))
-    return export_tick(job, cap, now, flagged=flagged)
+    return ex.superseded_flag(adaptive_claim(job, sizes, cap)), cap
+
+
+def run_adaptive_export_tick(job: Job) -> None:
+    """Run and store the tick of ``job.now`` in ``job.state`` as ``run_export_tick`` does, with each link's current size."""
+    checkpoint_dir(job.spark)
+    flagged, cap = adaptive_batches(job)
+    write_export_tick(export_tick(job, cap, job.now, flagged=flagged.checkpoint(eager=True)), job.state, job.now)
 
 
 def adaptive_export(spark: SparkSession, folder: str, span: int = C.DEFAULT_SPAN,

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from changerelay.plans import controller as C
 from changerelay.plans import cycle
 from changerelay.plans import export as E
 from changerelay.plans import handshake as H
@@ -121,6 +122,18 @@ def test_ticks_go_on_from_the_last_one(spark, scratch):
     assert sent(after.now) == [4, 5, 6]
 
 
+def test_adaptive_ticks_go_on_from_the_last_one(spark, scratch):
+    link = {"link_id": 1, "company_id": 1, "min_count": 1, "max_count": 5, "initial_count": 2}
+    probe = {"link_id": 1, "seq": 1, "ts": dt.datetime(2025, 5, 1), "kind": "probe", "bytes": 10**7, "seconds": 1.0, "ok": True}
+    folder = write_tables(spark, os.path.join(scratch, "tables"), outbox=[change(n, n, T1, f"K{n}") for n in range(1, 6)], link_settings=[link], link_telemetry=[probe])
+    state = os.path.join(scratch, "state")
+    for minute, wanted in ((0, [1, 2]), (1, [3, 4]), (1, [3, 4]), (2, [5]), (3, [])):
+        job = Job(spark, folder, state, dt.datetime(2025, 6, 1, 0, minute))
+        C.run_adaptive_export_tick(job)
+        rows = spark.read.parquet(os.path.join(state, "batch")).where(F.col("tick") == store.tick_name(job.now))
+        assert sorted(r.origin_seq for r in rows.collect()) == wanted
+
+
 def test_received_replies_are_stored(spark, scratch):
     rows = [change(1, status=9), change(2, status=9)]
     payload = f'[{{"ssReplicationDataUID":"{rows[0]["change_uid"]}","ssReplicationStatusUID":"{STATUS[3]}"}}]'
