@@ -9,23 +9,27 @@ scan runs in passes over bounded groups:
 1. per (link, block): summarise the block's smoothing steps as composable
    affine maps (``AffineSummary``);
 2. per link, over the small block summaries: the smoothed speed and duration
-   on entry to each block;
-3. per (link, block), for every block but a link's last: the block's
+   on entry to each block, but for the last bits;
+3. per (link, block): the block computed step by step from its entry state.
+   Where it ends in another state than the next block starts from, the next
+   block is corrected and computed again, until all agree.  Smoothing forgets
+   such small differences soon, so few blocks need it;
+4. per (link, block), for every block but a link's last: the block's
    batch-size step as a lookup table over the bounded count range;
-4. per link, over those tables: the batch size on entry to each block;
-5. per (link, block): the exact per-sample trace from the entry state.
+5. per link, over those tables: the batch size on entry to each block;
+6. per (link, block): the exact per-sample trace from the entry state.
 
 Copies of a sample share its ``seq`` and so fall into the same block, where
-they are dropped.  With one block per link, passes 3 and 4 see no rows and the
-trace equals a plain sequential evaluation bit for bit.
+they are dropped.  The trace equals a plain sequential evaluation bit for bit,
+however the history is cut.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,141 +97,164 @@ def transfer_metrics(telemetry: DataFrame) -> DataFrame:
         .alias("sec_per_object"))
 
 
-# --- pandas helpers run inside tasks -------------------------------------------------------------
-
-def _values(series: pd.Series) -> list:
-    """Python values with None for missing entries."""
-    return [None if (v is None or (isinstance(v, float) and math.isnan(v))) else v for v in series.tolist()]
-
-
-def _settings(pdf: pd.DataFrame) -> K.Settings:
-    row = pdf.iloc[0]
-    return K.Settings(
-        float(row.target_s), int(row.min_count), int(row.max_count), int(row.initial_count), float(row.decrease),
-        float(row.step), float(row.threshold), float(row.over_ratio), float(row.under_ratio),
-        float(row.speed_alpha), float(row.duration_alpha))
-
-
-def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
-
-
-def _samples(pdf: pd.DataFrame):
-    kinds = pdf["kind"].tolist()
-    ok, secs, nbytes = _values(pdf["ok"]), _values(pdf["seconds"]), _values(pdf["bytes"])
-    att, suc, dur = _values(pdf["attempted"]), _values(pdf["succeeded"]), _values(pdf["duration_s"])
-    for i, kind in enumerate(kinds):
-        if kind == "probe":
-            yield i, kind, K.probe_mbps(ok[i], secs[i], nbytes[i]), None, None, None
-        elif kind == "transfer":
-            yield i, kind, None, att[i], suc[i], K.duration_sample(att[i], suc[i], dur[i])
-
-
-SUMMARY_SCHEMA = ("link_id long, block long, sp_fresh double, sp_c double, sp_d double, "
-                  "du_fresh double, du_c double, du_d double")
-
-
-def _summarise_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _ordered(pdf)
-    s = _settings(pdf)
-    sp, du = K.AffineSummary(), K.AffineSummary()
-    for _, kind, mbps, _att, _suc, x in _samples(pdf):
-        if kind == "probe":
-            sp.speed(mbps, s.speed_alpha)
-        else:
-            du.duration(x, s.duration_alpha)
-    return pd.DataFrame([{
-        "link_id": int(pdf["link_id"].iloc[0]), "block": int(pdf["block"].iloc[0]),
-        "sp_fresh": sp.fresh_out, "sp_c": sp.c, "sp_d": sp.d, "du_fresh": du.fresh_out, "du_c": du.c, "du_d": du.d}])
-
-
-ENTRY_SCHEMA = "link_id long, block long, block_index int, is_last boolean, in_speed double, in_duration double"
-
-
-def _entry_states(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("block", kind="stable").reset_index(drop=True)
-    speed, duration = K.FRESH, K.FRESH
-    rows = []
-    n = len(pdf)
-    for i, r in enumerate(pdf.itertuples(index=False)):
-        rows.append((int(r.link_id), int(r.block), i, i == n - 1, speed, duration))
-        speed = K.affine_apply(speed, r.sp_fresh, r.sp_c, r.sp_d)
-        duration = K.affine_apply(duration, r.du_fresh, r.du_c, r.du_d)
-    return pd.DataFrame(rows, columns=["link_id", "block", "block_index", "is_last", "in_speed", "in_duration"])
-
-
-TABLE_SCHEMA = "link_id long, block_index int, initial_count int, min_count int, table array<int>"
-
-
-def _block_table(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _ordered(pdf)
-    s = _settings(pdf)
-    ema = float(pdf["in_duration"].iloc[0])
-    counts = np.arange(s.min_count, s.max_count + 1, dtype=np.int64)
-    table = counts.copy()
-    for _, kind, _mbps, att, suc, x in _samples(pdf):
-        if kind != "transfer" or (att or 0) <= 0:
-            continue
-        ema = K.duration_next(ema, x, s.duration_alpha)
-        table = K.count_table_next(table, att, suc, ema, s)
-    return pd.DataFrame([{"link_id": int(pdf["link_id"].iloc[0]), "block_index": int(pdf["block_index"].iloc[0]),
-                          "initial_count": s.initial_count, "min_count": s.min_count,
-                          "table": table.astype(np.int32).tolist()}])
-
-
-ENTRY_COUNT_SCHEMA = "link_id long, block_index int, in_count int"
-
-
-def _entry_counts(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("block_index", kind="stable")
-    count = int(pdf["initial_count"].iloc[0])
-    lo = int(pdf["min_count"].iloc[0])
-    rows = []
-    for r in pdf.itertuples(index=False):
-        count = int(r.table[count - lo])
-        rows.append((int(r.link_id), int(r.block_index) + 1, count))
-    return pd.DataFrame(rows, columns=["link_id", "block_index", "in_count"])
-
-
-TRACE_SCHEMA = ("link_id long, seq long, kind string, mbps double, ema_speed double, ema_duration double, "
-                "count int, action string")
-
-
-def _trace_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _ordered(pdf)
-    s = _settings(pdf)
-    speed = float(pdf["in_speed"].iloc[0])
-    ema = float(pdf["in_duration"].iloc[0])
-    count = int(pdf["in_count"].iloc[0])
-    link = int(pdf["link_id"].iloc[0])
-    seqs = pdf["seq"].tolist()
-    out = []
-    for i, kind, mbps, att, suc, x in _samples(pdf):
-        if kind == "probe":
-            speed = K.speed_next(speed, mbps, s.speed_alpha)
-            out.append((link, seqs[i], kind, mbps, speed, None, None, None))
-        else:
-            if (att or 0) > 0:
-                ema = K.duration_next(ema, x, s.duration_alpha)
-            count, action = K.count_next(count, att, suc, ema, s)
-            out.append((link, seqs[i], kind, None, None, ema, count, action))
-    return pd.DataFrame(out, columns=["link_id", "seq", "kind", "mbps", "ema_speed", "ema_duration", "count",
-                                      "action"])
-
-
-def controller_trace(telemetry: DataFrame, settings: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
+# --- helpers run inside tasks --------------------------------------------------------------------
+
+# Samples turned into Python values at a time.
+_PORTION = 1 << 16
+
+_ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
+          "array<int>": pa.list_(pa.int32())}
+
+
+def _table(key: tuple, rows: list[tuple], schema: str) -> pa.Table:
+    """The rows of one group, each after the group's link (and whatever else its key holds)."""
+    fields = [f.split(" ") for f in schema.split(", ")]
+    link = [k.as_py() for k in key[:len(fields) - len(rows[0])]] if rows else []
+    columns = [[value] * len(rows) for value in link] + [list(c) for c in zip(*rows)] if rows else [[] for _ in fields]
+    return pa.table([pa.array(c, _ARROW[kind]) for c, (_, kind) in zip(columns, fields)], names=[name for name, _ in fields])
+
+
+def settings_of(table: pa.Table) -> K.Settings:
+    """The settings that every sample of a link carries."""
+    return K.Settings(**table.select(SETTING_COLUMNS).slice(0, 1).to_pylist()[0])
+
+
+def samples(table: pa.Table) -> Iterator[tuple]:
+    """``seq, kind, mbps, attempted, succeeded, seconds per object`` of each sample in ``seq`` order, copies once."""
+    names = ["seq", "kind", "ok", "seconds", "bytes", "attempted", "succeeded", "duration_s"]
+    last = None
+    for portion in table.select(names).sort_by("seq").to_batches(max_chunksize=_PORTION):
+        for seq, kind, ok, secs, nbytes, att, suc, dur in zip(*[portion.column(i).to_pylist() for i in range(len(names))]):
+            if seq == last:
+                continue
+            last = seq
+            if kind == "probe":
+                yield seq, kind, K.probe_mbps(ok, secs, nbytes), None, None, None
+            elif kind == "transfer":
+                yield seq, kind, None, att, suc, K.duration_sample(att, suc, dur)
+
+
+def _first(table: pa.Table, column: str):
+    return table[column][0].as_py()
+
+
+def _summarise_block(schema: str):
+    def run(key, table):
+        s = settings_of(table)
+        sp, du = K.AffineSummary(), K.AffineSummary()
+        for _, kind, mbps, _att, _suc, x in samples(table):
+            if kind == "probe":
+                sp.speed(mbps, s.speed_alpha)
+            else:
+                du.duration(x, s.duration_alpha)
+        return _table(key, [(key[-1].as_py(), sp.fresh_out, sp.c, sp.d, du.fresh_out, du.c, du.d)], schema)
+    return run
+
+
+def _entry_states(schema: str):
+    def run(key, table):
+        speed, duration = K.FRESH, K.FRESH
+        rows = []
+        for i, r in enumerate(table.sort_by("block").to_pylist()):
+            rows.append((r["block"], i, i == table.num_rows - 1, speed, duration))
+            speed = K.affine_apply(speed, r["sp_fresh"], r["sp_c"], r["sp_d"])
+            duration = K.affine_apply(duration, r["du_fresh"], r["du_c"], r["du_d"])
+        return _table(key, rows, schema)
+    return run
+
+
+def _exit_state(schema: str):
+    def run(key, table):
+        s = settings_of(table)
+        speed, duration = _first(table, "in_speed"), _first(table, "in_duration")
+        for _, kind, mbps, _att, _suc, x in samples(table):
+            if kind == "probe":
+                speed = K.speed_next(speed, mbps, s.speed_alpha)
+            else:
+                duration = K.duration_next(duration, x, s.duration_alpha)
+        return _table(key, [(_first(table, "block_index") + 1, speed, duration)], schema)
+    return run
+
+
+def _block_table(schema: str):
+    def run(key, table):
+        s = settings_of(table)
+        ema = _first(table, "in_duration")
+        sizes = np.arange(s.min_count, s.max_count + 1, dtype=np.int64)
+        for _, kind, _mbps, att, suc, x in samples(table):
+            if kind != "transfer" or (att or 0) <= 0:
+                continue
+            ema = K.duration_next(ema, x, s.duration_alpha)
+            sizes = K.count_table_next(sizes, att, suc, ema, s)
+        return _table(key, [(_first(table, "block_index"), s.initial_count, s.min_count, sizes.astype(np.int32))], schema)
+    return run
+
+
+def _entry_counts(schema: str):
+    def run(key, table):
+        rows, count = [], None
+        for r in table.sort_by("block_index").to_pylist():
+            count = r["table"][(r["initial_count"] if count is None else count) - r["min_count"]]
+            rows.append((r["block_index"] + 1, count))
+        return _table(key, rows, schema)
+    return run
+
+
+def _trace_block(schema: str):
+    def run(key, table):
+        s = settings_of(table)
+        speed, ema, count = _first(table, "in_speed"), _first(table, "in_duration"), _first(table, "in_count")
+        rows = []
+        for seq, kind, mbps, att, suc, x in samples(table):
+            if kind == "probe":
+                speed = K.speed_next(speed, mbps, s.speed_alpha)
+                rows.append((seq, kind, mbps, speed, None, None, None, None))
+            else:
+                if (att or 0) > 0:
+                    ema = K.duration_next(ema, x, s.duration_alpha)
+                before = count
+                count, action = K.count_next(count, att, suc, ema, s)
+                rows.append((seq, kind, None, None, ema, before, count, action))
+        return _table(key, rows, schema)
+    return run
+
+
+def _in_groups(rows: DataFrame, by: list[str], function, link: list[str], columns: str) -> DataFrame:
+    """Runs ``function`` on each group of ``rows``; it returns the link's key and ``columns``."""
+    schema = ", ".join([*[f"{c} long" for c in link], columns])
+    return rows.groupBy(*by).applyInArrow(function(schema), schema)
+
+
+def _agreeing_entries(rows: DataFrame, entries: DataFrame, link: list[str]) -> DataFrame:
+    """The entry states, corrected until each block ends exactly where the next one starts."""
+    place = [*link, "block_index"]
+    unsure = entries.where(~F.col("is_last"))
+    while not unsure.isEmpty():
+        ends = _in_groups(rows.join(unsure, [*link, "block"]), [*link, "block"], _exit_state, link, "block_index int, out_speed double, out_duration double")
+        wrong = ends.join(entries, place).where("out_speed != in_speed or out_duration != in_duration").select(*place, "out_speed", "out_duration").checkpoint(eager=True)
+        entries = entries.join(wrong, place, "left").select(
+            *link, "block", "block_index", "is_last", F.coalesce("out_speed", "in_speed").alias("in_speed"),
+            F.coalesce("out_duration", "in_duration").alias("in_duration")).checkpoint(eager=True)
+        unsure = entries.where(~F.col("is_last")).join(wrong.select(*place), place, "left_semi")
+    return entries
+
+
+def controller_trace(telemetry: DataFrame, settings: DataFrame, span: int = DEFAULT_SPAN, link: tuple[str, ...] = ("link_id",)) -> DataFrame:
     """Per-sample controller trace of every link present in ``settings``.
 
     Probe rows carry ``mbps`` and ``ema_speed``; transfer rows carry
-    ``ema_duration``, ``count`` and ``action``.  ``settings`` must be the
-    effective settings (``effective_settings``), one row per link; they are
-    broadcast unless there are too many links for that.
+    ``ema_duration``, the size before (``count_before``) and after them
+    (``count``) and the ``action``.  ``settings`` must be effective settings
+    (``effective_settings``), one row per link; they are broadcast unless there
+    are too many links for that.  To try several settings on each link, give
+    them another key of type long and name it in ``link`` after ``link_id``.
     """
     if span <= 0:
         raise ValueError("span must be positive")
     ship_package(telemetry.sparkSession)
+    link = list(link)
     few_links = settings.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-    cfg = settings.select("link_id", *SETTING_COLUMNS)
+    cfg = settings.select(*link, *SETTING_COLUMNS)
     cfg = F.broadcast(cfg) if few_links else cfg
     rows = (telemetry.where(F.col("kind").isin("probe", "transfer"))
             .select("link_id", "seq", "kind", "bytes", "seconds", "ok", "duration_s", "attempted", "succeeded")
@@ -236,26 +263,28 @@ def controller_trace(telemetry: DataFrame, settings: DataFrame, span: int = DEFA
     # Only blocks before a link's last one feed a later block's entry state, so
     # the last block gets the identity summary without a pass over its samples
     # (with one block per link, the summary pass reads no rows at all).
-    last = rows.groupBy("link_id").agg(F.max("block").alias("_last"))
+    last = rows.groupBy(*link).agg(F.max("block").alias("_last"))
     last = F.broadcast(last) if few_links else last
-    earlier = rows.join(last, "link_id", "inner").where(F.col("block") < F.col("_last")).drop("_last")
-    summaries = earlier.groupBy("link_id", "block").applyInPandas(_summarise_block, SUMMARY_SCHEMA)
-    identity = last.select("link_id", F.col("_last").alias("block"),
+    earlier = rows.join(last, link, "inner").where(F.col("block") < F.col("_last")).drop("_last")
+    summaries = _in_groups(earlier, [*link, "block"], _summarise_block, link,
+                           "block long, sp_fresh double, sp_c double, sp_d double, du_fresh double, du_c double, du_d double")
+    identity = last.select(*link, F.col("_last").alias("block"),
                            F.lit(K.FRESH).alias("sp_fresh"), F.lit(1.0).alias("sp_c"), F.lit(0.0).alias("sp_d"),
                            F.lit(K.FRESH).alias("du_fresh"), F.lit(1.0).alias("du_c"), F.lit(0.0).alias("du_d"))
-    entries = (summaries.unionByName(identity)
-               .groupBy("link_id").applyInPandas(_entry_states, ENTRY_SCHEMA))
-    # One row per (link, block).  Written once, so the two branches below do
+    entries = _in_groups(summaries.unionByName(identity), link, _entry_states, link,
+                         "block long, block_index int, is_last boolean, in_speed double, in_duration double")
+    # One row per (link, block).  Written once, so the branches below do
     # not repeat the summary passes.
     checkpoint_dir(telemetry.sparkSession)
-    entries = entries.checkpoint(eager=True)
-    with_entry = rows.join(entries, ["link_id", "block"], "inner")
-    tables = (with_entry.where(~F.col("is_last"))
-              .groupBy("link_id", "block").applyInPandas(_block_table, TABLE_SCHEMA))
-    entry_counts = tables.groupBy("link_id").applyInPandas(_entry_counts, ENTRY_COUNT_SCHEMA)
-    full = (with_entry.join(entry_counts, ["link_id", "block_index"], "left")
+    entries = _agreeing_entries(rows, entries.checkpoint(eager=True), link)
+    with_entry = rows.join(entries, [*link, "block"], "inner")
+    tables = _in_groups(with_entry.where(~F.col("is_last")), [*link, "block"], _block_table, link,
+                        "block_index int, initial_count int, min_count int, table array<int>")
+    entry_counts = _in_groups(tables, link, _entry_counts, link, "block_index int, in_count int")
+    full = (with_entry.join(entry_counts, [*link, "block_index"], "left")
             .withColumn("in_count", F.coalesce(F.col("in_count"), F.col("initial_count"))))
-    return full.groupBy("link_id", "block").applyInPandas(_trace_block, TRACE_SCHEMA)
+    return _in_groups(full, [*link, "block"], _trace_block, link,
+                      "seq long, kind string, mbps double, ema_speed double, ema_duration double, count_before int, count int, action string")
 
 
 def link_state(trace: DataFrame, settings: DataFrame, telemetry: DataFrame) -> DataFrame:

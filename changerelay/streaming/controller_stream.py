@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,15 +36,14 @@ def update_link(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Itera
     (a repeat) is ignored.
     """
     pdf = pd.concat(list(chunks), ignore_index=True)
-    s = C._settings(pdf)
+    s = C.settings_of(pa.Table.from_pandas(pdf[C.SETTING_COLUMNS].head(1), preserve_index=False))
     if state.exists:
         count, speed, duration, last_seq = state.get
     else:
         count, speed, duration, last_seq = s.initial_count, K.FRESH, K.FRESH, None
-    pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
     if last_seq is not None:
         pdf = pdf[pdf["seq"] > last_seq]
-    for _, kind, mbps, att, suc, x in C._samples(pdf):
+    for _, kind, mbps, att, suc, x in C.samples(pa.Table.from_pandas(pdf, preserve_index=False)):
         if kind == "probe":
             speed = K.speed_next(speed, mbps, s.speed_alpha)
         else:

@@ -60,14 +60,22 @@ def test_settings_defaults_and_clamps(spark, scratch):
     assert (c.speed_alpha, c.duration_alpha) == (0.01, 1.0)
 
 
+def test_small_blocks_give_the_same_bits(spark, scratch):
+    rows = [sample(i, "probe", bytes=1048576 + 7919 * i, seconds=0.3 + i % 7 / 9, ok=True) if i % 3 == 0 else
+            sample(i, "transfer", duration_s=0.7 + i % 11 / 3, attempted=20, succeeded=20 - i % 2) for i in range(1, 400)]
+    folder = write_tables(spark, scratch, link_settings=[DEPLOYED], link_telemetry=rows)
+    whole, cut = [{r.seq: tuple(r) for r in Cp.trace(Cp.Job(spark, folder), span).collect()} for span in (1000, 90)]
+    assert len(whole) == 399 and whole == cut
+
+
 def test_blocked_scan_equals_single_block(spark, sf_dir):
     one = Cp.adaptive_batch_size(spark, sf_dir).toPandas().set_index("seq").sort_index()
-    many = Cp.adaptive_batch_size(spark, sf_dir, span=61).toPandas().set_index("seq").sort_index()
+    many = Cp.adaptive_batch_size(spark, sf_dir, span=500).toPandas().set_index("seq").sort_index()
     assert (one["count"] == many["count"]).all() and (one["action"] == many["action"]).all()
-    assert ((one["ema_duration"] - many["ema_duration"]).abs() < 1e-9).all()
+    assert (one["ema_duration"] == many["ema_duration"]).all()
     s1 = Cp.link_state(spark, sf_dir).toPandas().set_index("link_id").sort_index()
-    s2 = Cp.link_state(spark, sf_dir, span=61).toPandas().set_index("link_id").sort_index()
-    assert (s1["count"] == s2["count"]).all() and ((s1["ema_speed"] - s2["ema_speed"]).abs() < 1e-9).all()
+    s2 = Cp.link_state(spark, sf_dir, span=500).toPandas().set_index("link_id").sort_index()
+    assert (s1["count"] == s2["count"]).all() and (s1["ema_speed"] == s2["ema_speed"]).all()
 
 
 def test_sequential_rules_match_plain_python(spark, sf_dir):
