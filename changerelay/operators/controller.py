@@ -208,13 +208,13 @@ def _trace_block(schema: str):
         for seq, kind, mbps, att, suc, x in samples(table):
             if kind == "probe":
                 speed = K.speed_next(speed, mbps, s.speed_alpha)
-                rows.append((seq, kind, mbps, speed, None, None, None, None))
+                rows.append((seq, kind, mbps, speed, None, None, None, None, None, None))
             else:
                 if (att or 0) > 0:
                     ema = K.duration_next(ema, x, s.duration_alpha)
                 before = count
                 count, action = K.count_next(count, att, suc, ema, s)
-                rows.append((seq, kind, None, None, ema, before, count, action))
+                rows.append((seq, kind, None, None, x, s.target_s, ema, before, count, action))
         return _table(key, rows, schema)
     return run
 
@@ -242,9 +242,9 @@ def _agreeing_entries(rows: DataFrame, entries: DataFrame, link: list[str]) -> D
 def controller_trace(telemetry: DataFrame, settings: DataFrame, span: int = DEFAULT_SPAN, link: tuple[str, ...] = ("link_id",)) -> DataFrame:
     """Per-sample controller trace of every link present in ``settings``.
 
-    Probe rows carry ``mbps`` and ``ema_speed``; transfer rows carry
-    ``ema_duration``, the size before (``count_before``) and after them
-    (``count``) and the ``action``.  ``settings`` must be effective settings
+    Probe rows carry ``mbps`` and ``ema_speed``; transfer rows carry the seconds
+    for each delivered change (``change_s``), ``target_s``, ``ema_duration``, the
+    size before (``count_before``) and after them (``count``) and the ``action``.  ``settings`` must be effective settings
     (``effective_settings``), one row per link; they are broadcast unless there
     are too many links for that.  To try several settings on each link, give
     them another key of type long and name it in ``link`` after ``link_id``.
@@ -284,7 +284,8 @@ def controller_trace(telemetry: DataFrame, settings: DataFrame, span: int = DEFA
     full = (with_entry.join(entry_counts, [*link, "block_index"], "left")
             .withColumn("in_count", F.coalesce(F.col("in_count"), F.col("initial_count"))))
     return _in_groups(full, [*link, "block"], _trace_block, link,
-                      "seq long, kind string, mbps double, ema_speed double, ema_duration double, count_before int, count int, action string")
+                      "seq long, kind string, mbps double, ema_speed double, change_s double, target_s double, ema_duration double, "
+                      "count_before int, count int, action string")
 
 
 def link_state(trace: DataFrame, settings: DataFrame, telemetry: DataFrame) -> DataFrame:
