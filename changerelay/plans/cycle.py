@@ -20,7 +20,7 @@ from changerelay.plans.context import DEFAULT_NOW, Job, now_lit
 from changerelay.plans.export import export_batch_ids, export_tick, flagged_batches
 from changerelay.plans.handshake import handshake_tick
 from changerelay.plans.ingest import ingest_tick, last_central_seq
-from changerelay.session import scratch_location
+from changerelay.session import checkpoint_dir, scratch_location
 from changerelay.sources import inbox as inbox_io
 from changerelay.sources.changelog import changelog_scan as _scan
 
@@ -99,13 +99,18 @@ def write_replication_round(result: CycleResult, location: str, now: dt.datetime
                       "runs": result.runs}, location, tick, last=("runs",))
 
 
+def run_replication_round(job: Job, batch_size: int = N, missing_status: int = 1) -> None:
+    """Run and store the whole round of ``job.now`` in ``job.state``, after the ticks stored there.
+
+    Run again at the same time, it replaces what it stored.
+    """
+    checkpoint_dir(job.spark)
+    write_replication_round(replication_round(job, batch_size, missing_status, job.now), job.state, job.now)
+
+
 def replication_cycle(spark: SparkSession, folder: str, batch_size: int = N, missing_status: int = 1,
                       now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Every outbox change's status after one full replication round."""
-    from changerelay.session import checkpoint_dir
-
     checkpoint_dir(spark)
     result = replication_round(Job(spark, folder), batch_size, missing_status, now)
     return result.outbox.select("change_uid", "status_uid")
-
-

@@ -122,6 +122,17 @@ def test_ticks_go_on_from_the_last_one(spark, scratch):
     assert sent(after.now) == [4, 5, 6]
 
 
+def test_stored_rounds_go_on_from_the_last_one(spark, scratch):
+    folder = write_tables(spark, os.path.join(scratch, "tables"), outbox=[change(n, n, T1, f"K{n}") for n in range(1, 6)])
+    state = os.path.join(scratch, "state")
+    for minute, arrived in ((0, 2), (1, 4), (1, 4), (2, 5)):  # the second round is run twice
+        cycle.run_replication_round(Job(spark, folder, state, dt.datetime(2025, 6, 1, 0, minute)), 2)
+        after = Job(spark, folder, state, dt.datetime(2025, 6, 1, 1))
+        assert sorted(r.change_uid for r in after.table("inbox_log").collect()) == [change(n)["change_uid"] for n in range(1, arrived + 1)]
+        status = {r.origin_seq: r.status_uid for r in after.table("outbox").collect()}
+        assert [status[n] for n in range(1, 6)] == [STATUS[2]] * arrived + [STATUS[1]] * (5 - arrived)
+
+
 def test_adaptive_ticks_go_on_from_the_last_one(spark, scratch):
     link = {"link_id": 1, "company_id": 1, "min_count": 1, "max_count": 5, "initial_count": 2}
     probe = {"link_id": 1, "seq": 1, "ts": dt.datetime(2025, 5, 1), "kind": "probe", "bytes": 10**7, "seconds": 1.0, "ok": True}
