@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changerelay.llm.components import connected_components
-from changerelay.llm.text import without
+from changerelay.llm.text import own_names, without
 from changerelay.session import checkpoint_dir, ship_package
 
 #: Rounding errors of distances stay far below this.
@@ -173,6 +173,7 @@ def unit_vectors(column: pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+@own_names
 def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label",
                  least: float = 0.93, block: int = 2048) -> DataFrame:
     """Adds to each vector ``n_links``, the other vectors of its label with a cosine of ``least`` or more; ``component_id``,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changerelay.llm.features import byte_grams, id_remainder
-from changerelay.llm.text import portions, without
+from changerelay.llm.text import own_names, portions, without
 from changerelay.session import ship_package
 
 UNKNOWN = "und"
@@ -89,13 +89,14 @@ def fit_language_model(docs: DataFrame, text_column: str, language_column: str,
     return LanguageModel(np.array([np.frombuffer(r["row"], np.float16) for r in rows], dtype=np.float32), [r["language"] for r in rows])
 
 
+@own_names
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
     """Adds ``lang_pred`` (string), ``score`` (double, 0 to 1) and ``ambiguous`` (boolean), which replace columns of these names.
 
     A text that is NULL or has no letter gets ``und`` with score 0, as does every text when there is no model.
     """
     ship_package(docs.sparkSession)
-    docs = without(docs, "lang_pred", "score", "ambiguous", "_letter")
+    docs = without(docs, "lang_pred", "score", "ambiguous")
     schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("ambiguous", T.BooleanType())])
 
     def run(batches):

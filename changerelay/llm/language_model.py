@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changerelay.llm.features import id_remainder
-from changerelay.llm.text import Words, block_count, packed, portions, unpacked, without
+from changerelay.llm.text import Words, block_count, own_names, packed, portions, unpacked, without
 from changerelay.session import checkpoint_dir, ship_package
 
 COMMON, CLASSES, WIDTH, CONTEXT = 128, 128, 24, 5
@@ -136,6 +136,7 @@ def _released(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
+@own_names
 def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_column: str = "text", block_chars: int = 16_000_000) -> DataFrame:
     """Adds scores of every text under models learned from the rows in which the boolean column ``training`` is true.
 
@@ -147,7 +148,7 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     spark = docs.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    docs = without(docs, "n_tokens", "n_known", "train_tokens", "base_score", "score", "_block")
+    docs = without(docs, "n_tokens", "n_known", "train_tokens", "base_score", "score")
     blocks = block_count(docs, text_column, block_chars)
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int"))
     piece = T.StructType.fromDDL("part int, block int, n int, hashes binary, counts binary, classes binary")

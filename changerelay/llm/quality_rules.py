@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changerelay.llm.text import SPACES, WORD, without
+from changerelay.llm.text import SPACES, WORD, own_names, without
 from changerelay.session import checkpoint_dir
 
 SYMBOLS = r"[#*$%&|<>]"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
+@own_names
 def text_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Adds measures of each text (long), which replace columns of these names; a NULL text has no words:
 
@@ -92,6 +93,7 @@ def common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .groupBy("id", "version").agg(F.collect_list("line").alias("lines"), F.sum("words").alias("words"))
 
 
+@own_names
 def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
                     most_documents: int = 20, least_share: float = 0.3, most_share: float = 0.04) -> DataFrame:
     """Adds the measures of ``text_measures`` and ``kept`` (boolean), which replace columns of these names.
@@ -99,7 +101,7 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     A document is kept unless it fails the base rules or, without its host's common lines, has under 10 words or under
     ``least_share`` of its words left. The text and its other columns stay as they are.
     """
-    docs = without(docs, "kept", "_version", "_id", "_lost")
+    docs = without(docs, "kept")
     common = common_lines(docs, id_column, text_column, host_column, most_documents, least_share, most_share) \
         .select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("words").alias("_lost"))
     measured = text_measures(docs.withColumn("_own", F.xxhash64(text_column)), text_column)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changerelay.llm.text import (SPACES, Words, block_count, mixed, ordered_block, packed, sorted_distinct, unpacked,
+from changerelay.llm.text import (SPACES, Words, block_count, mixed, ordered_block, own_names, packed, sorted_distinct, unpacked,
                                   window_hashes, window_starts)
 from changerelay.session import ship_package
 
@@ -87,6 +87,7 @@ def _kept(data: bytes, starts: np.ndarray, gone: np.ndarray) -> bytes:
     return b"".join([*out, data[since:]])
 
 
+@own_names
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 13,
                              block_chars: int = 16_000_000) -> DataFrame:
     """Documents without the words of passages that a document with a smaller id holds.
@@ -98,7 +99,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.drop(*[c for c in docs.columns if c.lower() in ("n_words", "n_removed", "_block")])
+    docs = docs.drop(*[c for c in docs.columns if c.lower() in ("n_words", "n_removed")])
     blocks = block_count(docs, text_column, block_chars)
     dealt = docs.withColumn("_block", ordered_block(docs, id_column, blocks))
     texts = dealt.select("_block", id_column, text_column) if len(docs.columns) > 2 else dealt

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changerelay.llm.text import WORD, without
+from changerelay.llm.text import WORD, own_names, without
 from changerelay.session import checkpoint_dir
 
 _MADE = ("size", "source_size", "target", "copies", "taken")
@@ -92,6 +92,7 @@ def _whole_copies(rates: DataFrame, most: int) -> DataFrame:
     return out.drop("_passed", "_gap", "_nearest")
 
 
+@own_names
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
                 weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2) -> DataFrame:
     """Adds how often the mix takes each document: ``copies`` and ``taken``, its words times copies; also ``size`` (words),

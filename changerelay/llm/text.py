@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import wraps
 
 import numpy as np
 import pandas as pd
@@ -190,3 +191,19 @@ def shared_prefix(a, b) -> int:
 def without(docs: DataFrame, *names: str) -> DataFrame:
     """The table without columns of these names, whatever their case: an operator's results replace them."""
     return docs.drop(*[c for c in docs.columns if c.lower() in names])
+
+
+def own_names(operator):
+    """Frees column names that begin with ``_`` for an operator's own use: given columns of such names are set aside under others meanwhile."""
+    @wraps(operator)
+    def run(docs: DataFrame, *values, **options) -> DataFrame:
+        free = "given "
+        while any(c.startswith(free) for c in docs.columns):
+            free += "given "
+        aside = {c: free + c for c in docs.columns if c.startswith("_")}
+        if not aside:
+            return operator(docs, *values, **options)
+        renamed = lambda value: aside.get(value, value) if isinstance(value, str) else value
+        out = operator(docs.withColumnsRenamed(aside), *map(renamed, values), **{k: renamed(v) for k, v in options.items()})
+        return out.withColumnsRenamed({new: old for old, new in aside.items()})
+    return run
