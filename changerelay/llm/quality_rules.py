@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from changerelay.llm.text import SPACES, WORD, own_names, without
 from changerelay.session import checkpoint_dir
+from changerelay.sources.tables import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 SYMBOLS = r"[#*$%&|<>]"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -81,15 +82,17 @@ def common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     hosts = docs.filter(F.col(text_column).isNotNull()).select(_host(host_column).alias("host"), F.xxhash64(text_column).alias("version")) \
         .groupBy("host").agg(F.greatest(F.lit(most_documents), most_share * F.count_distinct("version")).alias("most"))
     often = lines.groupBy("host", "line").agg(F.count_distinct("version").alias("documents")).filter(F.col("documents") > most_documents) \
-        .join(hosts, "host").filter("documents > most")
+        .join(hosts, "host").filter("documents > most").select("host", "line", "most").checkpoint()
+    # Few lines are that common; sent to all tasks, they spare the lines of a large host a shuffle into few of them.
+    often = bounded_broadcast(often, BROADCAST_ROW_LIMIT)
     # Rows that repeat an id and its text show each of their lines at the same places, which count once.
-    shown = lines.join(often.select("host", "line", "most"), ["host", "line"]).dropDuplicates(["id", "version", "host", "line", "place"]) \
+    shown = lines.join(often, ["host", "line"]).dropDuplicates(["id", "version", "host", "line", "place"]) \
         .groupBy("id", "version", "host", "line").agg(F.sum("words").alias("words"), F.first("n_words").alias("n_words"), F.first("most").alias("most")).checkpoint()
     left = F.first("n_words") - F.sum("words")
     own = shown.groupBy("id", "version", "host").agg(((left >= 10) & (left >= least_share * F.first("n_words"))).alias("own")).filter("own")
     common = shown.join(own.select("version", "host").distinct(), ["version", "host"], "left_semi") \
-        .groupBy("host", "line").agg(F.count_distinct("version").alias("documents"), F.first("most").alias("most")).filter("documents > most")
-    return shown.join(common.select("host", "line"), ["host", "line"]) \
+        .groupBy("host", "line").agg(F.count_distinct("version").alias("documents"), F.first("most").alias("most")).filter("documents > most").select("host", "line").checkpoint()
+    return shown.join(bounded_broadcast(common, BROADCAST_ROW_LIMIT), ["host", "line"]) \
         .groupBy("id", "version").agg(F.collect_list("line").alias("lines"), F.sum("words").alias("words"))
 
 
