@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from changerelay.llm.components import connected_components
 from changerelay.llm.text import Words, mixed, portions, window_hashes, window_starts
 from changerelay.session import checkpoint_dir, ship_package
+from changerelay.sources.tables import BROADCAST_ROW_LIMIT
 
 SLOTS, ROWS = 128, 4
 SHINGLE = 5
@@ -138,6 +139,18 @@ def _text_keys(text: str):
     return {"_k1": F.xxhash64(text), "_k2": F.hash(text)}
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` (a hash) is among those of ``wanted``, and a few others, without a shuffle of the rows.
+
+    A table of bits, 16 for each wanted key, stands for the keys. It is broadcast, so it has no more than
+    ``BROADCAST_ROW_LIMIT`` words of 64 bits; where more keys are wanted, more of the other rows stay.
+    """
+    words = min(wanted.count() // 4 + 1, BROADCAST_ROW_LIMIT)
+    marks = {"_word": F.expr(f"pmod({key}, {words}L)"), "_bit": F.expr(f"shiftleft(1L, cast(pmod(xxhash64({key}), 64L) as int))")}
+    bits = wanted.select(key).withColumns(marks).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return rows.withColumns(marks).join(F.broadcast(bits), "_word").filter(F.col("_bits").bitwiseAND(F.col("_bit")) != 0).select(*rows.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.8) -> DataFrame:
     """For each row its id, ``_k1`` and ``_k2`` (hashes of its text), ``group_id``, the smallest id among texts that links
     of similarity ``least`` or more lead to, ``n_links``, its text's verified links, and ``kept``, whether the id is its group's.
@@ -167,8 +180,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     bands = texts.select("node", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(SLOTS // ROWS - 1)), lambda i: F.substring("signature", i * width + 1, F.lit(width))))) \
         .select("node", F.xxhash64("pos", "col").alias("bucket"))
     ends = bands.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    pairs = bands.join(ends, "bucket").select(F.explode(F.array(F.struct(F.col("node").alias("a"), F.col("first").alias("b")),
-                                                                F.struct(F.col("last").alias("a"), F.col("node").alias("b")))).alias("p")) \
+    # Most buckets hold one text. The others are written once: their texts are paired now, and compared further below.
+    shared = bands.join(ends, "bucket").checkpoint()
+    pairs = shared.select(F.explode(F.array(F.struct(F.col("node").alias("a"), F.col("first").alias("b")),
+                                            F.struct(F.col("last").alias("a"), F.col("node").alias("b")))).alias("p")) \
         .select("p.*").filter("a > b").distinct()
 
     def alike(batches):
@@ -183,8 +198,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         .select("a", "b", "sa", "sb").mapInArrow(alike, "a long, b long").checkpoint()
 
     def whole(nodes: DataFrame) -> DataFrame:
-        needed = nodes.distinct().join(texts.select("node", "first", "_k1", "_k2"), "node")
-        return rows.join(needed, (rows["_k1"] == needed["_k1"]) & (rows["_k2"] == needed["_k2"]) & rows["id"].eqNullSafe(needed["first"])) \
+        needed = nodes.distinct().join(texts.select("node", "first", "_k1", "_k2"), "node").checkpoint()
+        few = maybe_among(rows, needed, "_k1")
+        return few.join(needed, (few["_k1"] == needed["_k1"]) & (few["_k2"] == needed["_k2"]) & few["id"].eqNullSafe(needed["first"])) \
             .select("node", "text").groupBy("node").agg(F.first("text").alias("text"))
 
     def verify(batches):
@@ -196,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         .select("a", "b", "ta", "tb").mapInArrow(verify, "a long, b long").checkpoint()
 
     # The first and the last text of a bucket have met all others there; the rest have not met one another.
-    rest = bands.join(ends, "bucket").filter("node > first and node < last").select("bucket", "node") \
+    rest = shared.filter("node > first and node < last").select("bucket", "node") \
         .join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = rest.join(texts.select("node", "chars"), "node").groupBy("bucket") \
         .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars")).filter("low < high") \

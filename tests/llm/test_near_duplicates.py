@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from changerelay.llm.near_duplicates import all_overlaps, bag_overlap, bag_signatures, drop_near_duplicates, joining_pairs, near_duplicate_groups
+from changerelay.llm.near_duplicates import all_overlaps, bag_overlap, bag_signatures, drop_near_duplicates, joining_pairs, maybe_among, near_duplicate_groups
 
 
 def bag(text):
@@ -76,6 +76,17 @@ def test_near_duplicates_inside_a_family_of_looser_variants_are_one_group(spark)
     assert all((r.n_links > 0) == (i % 100 == 0) for i, r in got.items())
 
 
+def test_texts_that_nothing_is_compared_with_are_not_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) as key", "id", "repeat('text ', 9) as text")
+    few = maybe_among(rows, rows.filter("id % 10 = 0"), "key")
+    got = {r.id for r in few.select("id").collect()}
+    assert got >= set(range(0, 20_000, 10)) and len(got) < 4000
+    shuffled = [line for line in few._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert shuffled and not any("text" in line for line in shuffled)
+    assert "SortMergeJoin" not in few._jdf.queryExecution().executedPlan().toString()
+    assert maybe_among(rows, rows.limit(0), "key").count() == 0
+
+
 def test_groups_match_brute_force(spark):
     rng = random.Random(7)
     rows = []
