@@ -120,6 +120,30 @@ def count_table_next(counts: np.ndarray, attempted, succeeded, ema: float, s: Se
     return out
 
 
+#: So few sizes are stepped one by one; more are cheaper as an array.
+_FEW_SIZES = 24
+
+
+def count_table(transfers: list[tuple], ema: float, s: Settings) -> list[int]:
+    """The size after ``transfers`` for every size before them, from ``min_count`` up.
+
+    ``transfers`` are ``(attempted, succeeded, seconds per object)``, ``ema`` is the smoothed duration before them. Sizes that
+    have become equal stay so, and go on as one: soon few are left.
+    """
+    now = np.arange(s.min_count, s.max_count + 1, dtype=np.int64)
+    place = np.arange(len(now))
+    for i, (attempted, succeeded, x) in enumerate(transfers):
+        ema = duration_next(ema, x, s.duration_alpha)
+        if len(now) > _FEW_SIZES:
+            now = count_table_next(now, attempted, succeeded, ema, s)
+        else:
+            now = [count_next(c, attempted, succeeded, ema, s)[0] for c in now]
+        if len(now) > 1 and i % 16 == 0:
+            now, met = np.unique(now, return_inverse=True)
+            place, now = met[place], now if len(now) > _FEW_SIZES else now.tolist()
+    return np.asarray(now)[place].tolist()
+
+
 class AffineSummary:
     """A run of smoothing steps as a map of the incoming state.
 

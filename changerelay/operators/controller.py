@@ -19,6 +19,9 @@ scan runs in passes over bounded groups:
 5. per link, over those tables: the batch size on entry to each block;
 6. per (link, block): the exact per-sample trace from the entry state.
 
+A link may be tried with several settings. Its samples are then dealt and
+parsed once for all of them, and every step is taken for each.
+
 Copies of a sample share its ``seq`` and so fall into the same block, where
 they are dropped.  The trace equals a plain sequential evaluation bit for bit,
 however the history is cut.
@@ -28,16 +31,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changerelay.functions import controller as K
 from changerelay.session import checkpoint_dir, ship_package
-from changerelay.sources.tables import BROADCAST_ROW_LIMIT
+from changerelay.sources.tables import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 DEFAULT_SPAN = 1 << 20
+#: Blocks are not made shorter than this for the sake of many settings.
+LEAST_SPAN = 1 << 14
 
 SETTING_COLUMNS = ["target_s", "min_count", "max_count", "initial_count", "decrease", "step", "threshold",
                    "over_ratio", "under_ratio", "speed_alpha", "duration_alpha"]
@@ -134,21 +138,39 @@ def samples(table: pa.Table) -> Iterator[tuple]:
                 yield seq, kind, None, att, suc, K.duration_sample(att, suc, dur)
 
 
-def _first(table: pa.Table, column: str):
-    return table[column][0].as_py()
-
+class _Block:
+    """The samples of one block in ``seq`` order, parsed once for all settings that are tried on them."""
 
-def _summarise_block(schema: str):
-    def run(key, table):
-        s = settings_of(table)
-        sp, du = K.AffineSummary(), K.AffineSummary()
-        for _, kind, mbps, _att, _suc, x in samples(table):
+    def __init__(self, table: pa.Table):
+        self.probes, self.transfers = [], []
+        for seq, kind, mbps, attempted, succeeded, seconds in samples(table):
             if kind == "probe":
-                sp.speed(mbps, s.speed_alpha)
+                self.probes.append((seq, mbps))
             else:
-                du.duration(x, s.duration_alpha)
-        return _table(key, [(key[-1].as_py(), sp.fresh_out, sp.c, sp.d, du.fresh_out, du.c, du.d)], schema)
-    return run
+                self.transfers.append((seq, attempted, succeeded, seconds))
+
+
+def _summarise_block(block: _Block, s: K.Settings, entry: dict) -> tuple:
+    sp, du = K.AffineSummary(), K.AffineSummary()
+    for _, mbps in block.probes:
+        sp.speed(mbps, s.speed_alpha)
+    for _, _, _, x in block.transfers:
+        du.duration(x, s.duration_alpha)
+    return entry["block"], sp.fresh_out, sp.c, sp.d, du.fresh_out, du.c, du.d
+
+
+def _exit_state(block: _Block, s: K.Settings, entry: dict) -> tuple:
+    speed, duration = entry["in_speed"], entry["in_duration"]
+    for _, mbps in block.probes:
+        speed = K.speed_next(speed, mbps, s.speed_alpha)
+    for _, _, _, x in block.transfers:
+        duration = K.duration_next(duration, x, s.duration_alpha)
+    return entry["block_index"] + 1, speed, duration
+
+
+def _block_table(block: _Block, s: K.Settings, entry: dict) -> tuple:
+    table = K.count_table([t[1:] for t in block.transfers], entry["in_duration"], s)
+    return entry["block_index"], s.initial_count, s.min_count, table
 
 
 def _entry_states(schema: str):
@@ -163,33 +185,6 @@ def _entry_states(schema: str):
     return run
 
 
-def _exit_state(schema: str):
-    def run(key, table):
-        s = settings_of(table)
-        speed, duration = _first(table, "in_speed"), _first(table, "in_duration")
-        for _, kind, mbps, _att, _suc, x in samples(table):
-            if kind == "probe":
-                speed = K.speed_next(speed, mbps, s.speed_alpha)
-            else:
-                duration = K.duration_next(duration, x, s.duration_alpha)
-        return _table(key, [(_first(table, "block_index") + 1, speed, duration)], schema)
-    return run
-
-
-def _block_table(schema: str):
-    def run(key, table):
-        s = settings_of(table)
-        ema = _first(table, "in_duration")
-        sizes = np.arange(s.min_count, s.max_count + 1, dtype=np.int64)
-        for _, kind, _mbps, att, suc, x in samples(table):
-            if kind != "transfer" or (att or 0) <= 0:
-                continue
-            ema = K.duration_next(ema, x, s.duration_alpha)
-            sizes = K.count_table_next(sizes, att, suc, ema, s)
-        return _table(key, [(_first(table, "block_index"), s.initial_count, s.min_count, sizes.astype(np.int32))], schema)
-    return run
-
-
 def _entry_counts(schema: str):
     def run(key, table):
         rows, count = [], None
@@ -200,23 +195,32 @@ def _entry_counts(schema: str):
     return run
 
 
-def _trace_block(schema: str):
-    def run(key, table):
-        s = settings_of(table)
-        speed, ema, count = _first(table, "in_speed"), _first(table, "in_duration"), _first(table, "in_count")
-        rows = []
-        for seq, kind, mbps, att, suc, x in samples(table):
-            if kind == "probe":
-                speed = K.speed_next(speed, mbps, s.speed_alpha)
-                rows.append((seq, kind, mbps, speed, None, None, None, None, None, None))
-            else:
-                if (att or 0) > 0:
-                    ema = K.duration_next(ema, x, s.duration_alpha)
-                before = count
-                count, action = K.count_next(count, att, suc, ema, s)
-                rows.append((seq, kind, None, None, x, s.target_s, ema, before, count, action))
-        return _table(key, rows, schema)
-    return run
+def _trace_block(block: _Block, s: K.Settings, entry: dict) -> list[dict]:
+    """Columns of the block's probes, then of its transfers."""
+    speed, ema, count = entry["in_speed"], entry["in_duration"], entry["in_count"]
+    speeds, averages, sizes, actions = [], [], [count], []
+    for _, mbps in block.probes:
+        speed = K.speed_next(speed, mbps, s.speed_alpha)
+        speeds.append(speed)
+    for _, att, suc, x in block.transfers:
+        ema = K.duration_next(ema, x, s.duration_alpha)
+        count, action = K.count_next(count, att, suc, ema, s)
+        averages.append(ema)
+        sizes.append(count)
+        actions.append(action)
+    probes = {"seq": [p[0] for p in block.probes], "kind": "probe", "mbps": [p[1] for p in block.probes], "ema_speed": speeds}
+    transfers = {"seq": [t[0] for t in block.transfers], "kind": "transfer", "change_s": [t[3] for t in block.transfers], "target_s": s.target_s,
+                 "ema_duration": averages, "count_before": sizes[:-1], "count": sizes[1:], "action": actions}
+    return [probes, transfers]
+
+
+def _columns(parts: list[dict], fields: list[list[str]]) -> pa.Table:
+    """The parts below one another; a single value stands in every row of its part, and a missing column is NULL."""
+    def column(part: dict, name: str, kind: str) -> pa.Array:
+        value = part.get(name)
+        return pa.array(value, _ARROW[kind]) if isinstance(value, list) else pa.repeat(pa.scalar(value, _ARROW[kind]), len(part["seq"]))
+
+    return pa.concat_tables([pa.table({name: column(part, name, kind) for name, kind in fields}) for part in parts])
 
 
 def _in_groups(rows: DataFrame, by: list[str], function, link: list[str], columns: str) -> DataFrame:
@@ -225,12 +229,36 @@ def _in_groups(rows: DataFrame, by: list[str], function, link: list[str], column
     return rows.groupBy(*by).applyInArrow(function(schema), schema)
 
 
-def _agreeing_entries(rows: DataFrame, entries: DataFrame, link: list[str]) -> DataFrame:
+def _in_blocks(rows: DataFrame, entries: DataFrame, function, link: list[str], columns: str) -> DataFrame:
+    """Runs ``function`` on each block of ``rows`` once for each of its ``entries``, which hold settings; the samples are dealt and parsed once for all.
+
+    The function returns a row, or parts for ``_columns``.
+    """
+    schema = ", ".join([*[f"{c} long" for c in link], columns])
+    fields = [f.split(" ") for f in schema.split(", ")]
+
+    def run(table: pa.Table, tried: pa.Table) -> pa.Table:
+        found = []
+        block = _Block(table) if tried.num_rows else None
+        for entry in tried.to_pylist():
+            key = {c: entry[c] for c in link}
+            result = function(block, K.Settings(**{c: entry[c] for c in SETTING_COLUMNS}), entry)
+            if isinstance(result, list):
+                found.append(_columns([key | part for part in result], fields))
+            else:
+                found.append(pa.table([pa.array([v], _ARROW[kind]) for v, (_, kind) in zip([*key.values(), *result], fields, strict=True)], names=[f[0] for f in fields]))
+        return pa.concat_tables(found) if found else _columns([{"seq": []}], fields)
+
+    place = ["link_id", "block"]
+    return rows.groupBy(*place).cogroup(entries.groupBy(*place)).applyInArrow(run, schema)
+
+
+def _agreeing_entries(rows: DataFrame, entries: DataFrame, cfg: DataFrame, link: list[str]) -> DataFrame:
     """The entry states, corrected until each block ends exactly where the next one starts."""
     place = [*link, "block_index"]
     unsure = entries.where(~F.col("is_last"))
     while not unsure.isEmpty():
-        ends = _in_groups(rows.join(unsure, [*link, "block"]), [*link, "block"], _exit_state, link, "block_index int, out_speed double, out_duration double")
+        ends = _in_blocks(rows, unsure.join(cfg, link), _exit_state, link, "block_index int, out_speed double, out_duration double")
         wrong = ends.join(entries, place).where("out_speed != in_speed or out_duration != in_duration").select(*place, "out_speed", "out_duration").checkpoint(eager=True)
         entries = entries.join(wrong, place, "left").select(
             *link, "block", "block_index", "is_last", F.coalesce("out_speed", "in_speed").alias("in_speed"),
@@ -248,42 +276,46 @@ def controller_trace(telemetry: DataFrame, settings: DataFrame, span: int = DEFA
     (``effective_settings``), one row per link; they are broadcast unless there
     are too many links for that.  To try several settings on each link, give
     them another key of type long and name it in ``link`` after ``link_id``.
+    Blocks are then shorter, as each is traced once for each of its settings.
     """
     if span <= 0:
         raise ValueError("span must be positive")
     ship_package(telemetry.sparkSession)
+    checkpoint_dir(telemetry.sparkSession)
     link = list(link)
-    few_links = settings.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-    cfg = settings.select(*link, *SETTING_COLUMNS)
-    cfg = F.broadcast(cfg) if few_links else cfg
+    if len(link) > 1:
+        tried = settings.groupBy("link_id").count().agg(F.max("count")).first()[0] or 1
+        span = max(min(span, LEAST_SPAN), span // tried)
+    cfg = bounded_broadcast(settings.select(*link, *SETTING_COLUMNS), BROADCAST_ROW_LIMIT)
     rows = (telemetry.where(F.col("kind").isin("probe", "transfer"))
             .select("link_id", "seq", "kind", "bytes", "seconds", "ok", "duration_s", "attempted", "succeeded")
-            .join(cfg, "link_id", "inner")
             .withColumn("block", F.floor(F.col("seq") / F.lit(span)).cast("long")))
     # Only blocks before a link's last one feed a later block's entry state, so
-    # the last block gets the identity summary without a pass over its samples
-    # (with one block per link, the summary pass reads no rows at all).
-    last = rows.groupBy(*link).agg(F.max("block").alias("_last"))
-    last = F.broadcast(last) if few_links else last
-    earlier = rows.join(last, link, "inner").where(F.col("block") < F.col("_last")).drop("_last")
-    summaries = _in_groups(earlier, [*link, "block"], _summarise_block, link,
-                           "block long, sp_fresh double, sp_c double, sp_d double, du_fresh double, du_c double, du_d double")
-    identity = last.select(*link, F.col("_last").alias("block"),
-                           F.lit(K.FRESH).alias("sp_fresh"), F.lit(1.0).alias("sp_c"), F.lit(0.0).alias("sp_d"),
-                           F.lit(K.FRESH).alias("du_fresh"), F.lit(1.0).alias("du_c"), F.lit(0.0).alias("du_d"))
-    entries = _in_groups(summaries.unionByName(identity), link, _entry_states, link,
+    # the last block gets the identity summary without a pass over its samples.
+    blocks = rows.select("link_id", "block").distinct().join(cfg.select(*link), "link_id").checkpoint(eager=True)
+    last = blocks.groupBy(*link).agg(F.max("block").alias("block"))
+    earlier = blocks.join(last, [*link, "block"], "left_anti").checkpoint(eager=True)
+    summaries = last.select(*link, "block",
+                            F.lit(K.FRESH).alias("sp_fresh"), F.lit(1.0).alias("sp_c"), F.lit(0.0).alias("sp_d"),
+                            F.lit(K.FRESH).alias("du_fresh"), F.lit(1.0).alias("du_c"), F.lit(0.0).alias("du_d"))
+    cut = not earlier.isEmpty()
+    if cut:
+        summaries = summaries.unionByName(_in_blocks(
+            rows, earlier.join(cfg, link), _summarise_block, link,
+            "block long, sp_fresh double, sp_c double, sp_d double, du_fresh double, du_c double, du_d double"))
+    entries = _in_groups(summaries, link, _entry_states, link,
                          "block long, block_index int, is_last boolean, in_speed double, in_duration double")
     # One row per (link, block).  Written once, so the branches below do
     # not repeat the summary passes.
-    checkpoint_dir(telemetry.sparkSession)
-    entries = _agreeing_entries(rows, entries.checkpoint(eager=True), link)
-    with_entry = rows.join(entries, [*link, "block"], "inner")
-    tables = _in_groups(with_entry.where(~F.col("is_last")), [*link, "block"], _block_table, link,
-                        "block_index int, initial_count int, min_count int, table array<int>")
-    entry_counts = _in_groups(tables, link, _entry_counts, link, "block_index int, in_count int")
-    full = (with_entry.join(entry_counts, [*link, "block_index"], "left")
-            .withColumn("in_count", F.coalesce(F.col("in_count"), F.col("initial_count"))))
-    return _in_groups(full, [*link, "block"], _trace_block, link,
+    full = _agreeing_entries(rows, entries.checkpoint(eager=True), cfg, link).join(cfg, link)
+    if cut:
+        tables = _in_blocks(rows, full.where(~F.col("is_last")), _block_table, link,
+                            "block_index int, initial_count int, min_count int, table array<int>")
+        full = full.join(_in_groups(tables, link, _entry_counts, link, "block_index int, in_count int"), [*link, "block_index"], "left") \
+            .withColumn("in_count", F.coalesce(F.col("in_count"), F.col("initial_count")))
+    else:
+        full = full.withColumn("in_count", F.col("initial_count"))
+    return _in_blocks(rows, full, _trace_block, link,
                       "seq long, kind string, mbps double, ema_speed double, change_s double, target_s double, ema_duration double, "
                       "count_before int, count int, action string")
 

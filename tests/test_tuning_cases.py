@@ -38,6 +38,28 @@ def test_backtest_equals_a_plain_replay(spark, scratch):
     assert all(got[link, link].last_count == state[link] for link in (1, 2))
 
 
+def test_blocks_give_the_same_backtest(spark, scratch):
+    other = DEPLOYED | {"link_id": 2, "target_s": 9.0, "initial_count": 60, "step": 5.0}
+    rows = [transfer(i, 0.7 + i % 11 / 3, 20, 20 - i % 2, 1 + i % 2) for i in range(1, 400)]
+    folder = write_tables(spark, scratch, link_settings=[DEPLOYED, other], link_telemetry=rows)
+    whole, cut = [sorted(tuple(r) for r in tuning.controller_backtest(spark, folder, span).collect()) for span in (1000, 90)]
+    assert len(whole) == 4 and cut == [pytest.approx(r, rel=1e-12) for r in whole]
+
+
+def test_sizes_that_met_go_on_as_one():
+    s = K.Settings(**{k: v for k, v in DEPLOYED.items() if k not in ("link_id", "company_id")})
+    steps = []
+    transfers = [(20, 20 - i % 5 // 4, 0.05 + i % 7 / 90) if i % 9 else (0, 0, None) for i in range(300)]
+    for start in range(s.min_count, s.max_count + 1):
+        size, average = start, 0.1
+        for attempted, succeeded, x in transfers:
+            average = K.duration_next(average, x, s.duration_alpha)
+            size, _ = K.count_next(size, attempted, succeeded, average, s)
+        steps.append(size)
+    assert K.count_table(transfers, 0.1, s) == steps
+    assert K.count_table([], 0.1, s) == list(range(s.min_count, s.max_count + 1))
+
+
 def test_forecast_learns_from_earlier_transfers_only(spark, scratch):
     rows = [transfer(i, i % 5 + 1.0, 10 * (i % 5 + 1)) for i in range(1, 9)] + [transfer(9, 500.0, 30), transfer(10, 700.0, 50)]
     rows += [transfer(20, 3.0, 40, link=2), transfer(21, float("inf"), 40, link=2), transfer(22, None, 40, link=2)]
