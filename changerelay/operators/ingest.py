@@ -35,9 +35,7 @@ def batch_outcomes(envelopes: DataFrame) -> DataFrame:
 
     ``envelopes`` must hold one row per batch_id (see ``wire.dedupe_envelopes``).
     """
-    checked = wire.validate_payloads(envelopes)
-    items = F.when(F.col("is_valid"), wire.decoded_changes(F.col("payload")))
-    with_items = checked.withColumn("items", items)
+    with_items = wire.with_decoded_changes(envelopes)
     first_bad = F.get(F.filter("items", lambda x: x["bad_field"].isNotNull()), 0)
     usable = F.filter("items", lambda x: usable_id(x["change_uid"]))
     failed = F.col("_first_bad").isNotNull()
@@ -82,27 +80,40 @@ def held_ids(central_ids: DataFrame, received: DataFrame) -> DataFrame:
     return central_ids.select("change_uid").join(ids, "change_uid", "left_semi").distinct()
 
 
-def new_rows(accepted: DataFrame, central_ids: DataFrame, codes) -> DataFrame:
-    """Idempotent insert: accepted rows whose id the centre lacks, first occurrence only.
+def new_places(accepted: DataFrame, central_ids: DataFrame) -> DataFrame:
+    """Where each id that the centre lacks occurs first: ``change_uid, received_at, batch_id, pos, origin_seq``.
 
     The first occurrence is by (received_at, batch_id, pos).  It is picked on
     these columns alone, with partial aggregation, so a hot id costs no single
-    task; the rows are joined back afterwards.  ``accepted`` is read twice, so
-    it should come from written outcomes.  The status is forced to code 5;
-    secondary branch and station turn nil into NULL.
+    task.
     """
     checkpoint_dir(accepted.sparkSession)
-    first = (accepted.groupBy("change_uid").agg(F.min(F.struct("received_at", "batch_id", "pos")).alias("first"))
-             .select("change_uid", F.col("first.batch_id").alias("_batch"), F.col("first.pos").alias("_pos"))
-             .checkpoint(eager=True))
-    fresh = first.join(held_ids(central_ids, first), "change_uid", "left_anti").withColumnRenamed("change_uid", "_uid")
-    out = accepted.join(fresh, (F.col("change_uid") == F.col("_uid")) & (F.col("pos") == F.col("_pos"))
-                        & F.col("batch_id").eqNullSafe(F.col("_batch")), "left_semi")
+    first = (accepted.groupBy("change_uid").agg(F.min(F.struct("received_at", "batch_id", "pos", "origin_seq")).alias("first"))
+             .select("change_uid", "first.*").checkpoint(eager=True))
+    return first.join(held_ids(central_ids, first), "change_uid", "left_anti")
+
+
+def rows_at(accepted: DataFrame, places: DataFrame, codes, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The accepted rows at ``places``, as the centre stores them, with the columns ``extra`` of ``places``.
+
+    The status is forced to code 5; secondary branch and station turn nil into NULL.
+    """
+    wanted = places.select(F.col("change_uid").alias("_uid"), F.col("batch_id").alias("_batch"), F.col("pos").alias("_pos"), *extra)
+    out = accepted.join(wanted, (F.col("change_uid") == F.col("_uid")) & (F.col("pos") == F.col("_pos"))
+                        & F.col("batch_id").eqNullSafe(F.col("_batch")), "inner")
     return out.select(
         *[codes.uid_lit(READY_TO_PROCESS).alias(c) if c == "status_uid"
           else nil_to_null(c).alias(c) if c in ("secondary_branch_uid", "station_uid")
           else F.col(c) for c in CHANGE_COLUMNS],
-        "batch_id", "pos", "received_at")
+        "batch_id", "pos", "received_at", *extra)
+
+
+def new_rows(accepted: DataFrame, central_ids: DataFrame, codes) -> DataFrame:
+    """Idempotent insert: accepted rows whose id the centre lacks, first occurrence only.
+
+    ``accepted`` is read twice, so it should come from written outcomes.
+    """
+    return rows_at(accepted, new_places(accepted, central_ids), codes)
 
 
 def replay_counts(outcomes: DataFrame, central_ids: DataFrame) -> DataFrame:

@@ -44,18 +44,18 @@ def _parsed_element(keys: list[str]):
     return parse
 
 
-def _typed_change(parsed, index):
-    """Typed struct of one parsed change element (``index`` is 0-based)."""
-    is_object = parsed["is_object"]
-    raw = parsed["raw"]
-    values, bad = [], []
-    for name in CHANGE_COLUMNS:
-        raw_value = raw[WIRE_NAME[name]]
-        value = _converter(name)(raw_value)
-        values.append(F.when(is_object, value).cast(dict(CHANGE_FIELDS)[name]).alias(name))
-        bad.append(F.when(raw_value.isNotNull() & value.isNull(), F.lit(name)))
-    bad_field = F.when(~is_object, F.lit("element")).otherwise(F.coalesce(*bad))
-    return F.struct((index + 1).cast("int").alias("pos"), *values, bad_field.alias("bad_field"))
+def _converted(is_object, raw):
+    """The raw texts of one change element with their typed values, so that each is converted once."""
+    values = [F.when(is_object, _converter(name)(raw[WIRE_NAME[name]])).cast(dict(CHANGE_FIELDS)[name]).alias(name) for name in CHANGE_COLUMNS]
+    return F.struct(is_object.alias("is_object"), raw.alias("raw"), F.struct(*values).alias("values"))
+
+
+def _typed_change(converted, index):
+    """Typed struct of one converted change element (``index`` is 0-based)."""
+    raw, values = converted["raw"], converted["values"]
+    bad = [F.when(raw[WIRE_NAME[name]].isNotNull() & values[name].isNull(), F.lit(name)) for name in CHANGE_COLUMNS]
+    bad_field = F.when(~converted["is_object"], F.lit("element")).otherwise(F.coalesce(*bad))
+    return F.struct((index + 1).cast("int").alias("pos"), *[values[name].alias(name) for name in CHANGE_COLUMNS], bad_field.alias("bad_field"))
 
 
 def decoded_changes(payload) -> "F.Column":
@@ -68,13 +68,22 @@ def decoded_changes(payload) -> "F.Column":
     parsed struct in a second pass.
     """
     parsed = F.transform(W.payload_elements(payload), _parsed_element(WIRE_KEYS))
-    return F.transform(parsed, _typed_change)
+    return F.transform(F.transform(parsed, lambda x: _converted(x["is_object"], x["raw"])), _typed_change)
 
 
 def with_decoded_changes(envelopes: DataFrame) -> DataFrame:
-    """Envelopes with ``is_valid`` and, for valid ones, the decoded ``items`` array (no shuffle)."""
-    checked = validate_payloads(envelopes)
-    return checked.withColumn("items", F.when(F.col("is_valid"), decoded_changes(F.col("payload"))))
+    """Envelopes with ``is_valid`` and, for valid ones, the decoded ``items`` array (no shuffle).
+
+    Arrays of objects are validated and decoded in one parse; other payloads are validated and decoded by element.
+    """
+    payload, objects = F.col("payload"), F.col("_objects")
+    read = (envelopes.withColumn("_marked", W.marked_objects(payload, WIRE_KEYS))
+            .withColumn("_objects", W.whole_objects(F.col("_marked"), WIRE_KEYS)).drop("_marked"))
+    # A conditional, since both sides of an "or" may be evaluated for every row.
+    checked = read.withColumn("is_valid", F.when(objects.isNotNull(), F.lit(True)).otherwise(W.payload_is_valid(payload)))
+    items = (F.when(objects.isNotNull(), F.transform(F.transform(objects, lambda x: _converted(x.isNotNull(), x)), _typed_change))
+             .when(F.col("is_valid"), decoded_changes(payload)))
+    return checked.withColumn("items", items).drop("_objects")
 
 
 def shred(rows: DataFrame, keep: list[str], items, marker: str = "pos") -> DataFrame:

@@ -28,7 +28,7 @@ from changerelay.schemas import CHANGE_SCHEMA, MARK_SENT, PROCESSED, READY_TO_SE
 from changerelay.session import checkpoint_dir, scratch_location
 from changerelay.sources import inbox as inbox_io
 from changerelay.sources.partitioned import overwrite_partition, read_partitioned
-from changerelay.sources.tables import BROADCAST_ROW_LIMIT
+from changerelay.sources.tables import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 N = ex.DEFAULT_BATCH_SIZE
 MOVING_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("company_id", T.IntegerType()), T.StructField("tick", T.StringType())])
@@ -61,9 +61,14 @@ def last_pass(job: Job, series: str) -> tuple[int, int] | None:
 
 
 def send_all(job: Job, ready: DataFrame, tick: str, batch_size: int) -> DataFrame:
-    """Cuts all ready changes into batches, delivers them to the centre's inbox and audits them; returns the changes with ``superseded``."""
-    flagged = ex.superseded_flag(ex.batch_numbers(ready, batch_size), ["company_id", "batch_no"]).checkpoint(eager=True)
-    batch = ex.send_position(ex.survivors(flagged), ["company_id", "batch_no"])
+    """Cuts all ready changes into batches, delivers them to the centre's inbox and audits them; returns their ids with ``superseded``.
+
+    Batches are cut by the few columns that decide them; the whole rows are joined to the result once.
+    """
+    deciding = ready.select("change_uid", "company_id", "create_date", "origin_seq", "table_uid", "primary_key")
+    flagged = (ex.superseded_flag(ex.batch_numbers(deciding, batch_size), ["company_id", "batch_no"])
+               .select("change_uid", "batch_no", "superseded").checkpoint(eager=True))
+    batch = ex.send_position(ready.join(ex.survivors(flagged), "change_uid"), ["company_id", "batch_no"])
     padded = [F.lpad(F.col(c).cast("string"), 10, "0") for c in ("company_id", "batch_no")]
     envelopes = wire.encode_changes(batch, ["company_id", "batch_no"]).withColumns({"batch_id": F.concat_ws("-", F.lit(tick), *padded), "received_at": now_lit(job.now)})
     inbox_io.deliver(envelopes, os.path.join(job.state, "inbox"), tick)
@@ -87,11 +92,12 @@ def run_pass(job: Job, series: str, number: int, batch_size: int = N) -> int:
     asked = in_flight.checkpoint(eager=True)
     centre = store.current_central_log(job.spark, log, job.state, pass_name(series, number + 1))
     new = answers(job, asked, centre, READY_TO_SEND, bounded=asked.count() <= BROADCAST_ROW_LIMIT).select("change_uid", F.col("status_uid").alias("new_uid"))
-    after = moving.join(new if replaced is None else new.unionAll(replaced), "change_uid", "left").withColumn("new_uid", F.coalesce("new_uid", "status_uid")).checkpoint(eager=True)
+    after = (moving.select("change_uid", "status_uid").join(new if replaced is None else new.unionAll(replaced), "change_uid", "left")
+             .withColumn("new_uid", F.coalesce("new_uid", "status_uid")).checkpoint(eager=True))
     changed = after.where("new_uid != status_uid")
     store.store_statuses(changed.select("change_uid", F.col("new_uid").alias("new_status_uid")), job.state, tick, store.HANDSHAKE_STEP)
-    left = after.withColumn("status_uid", F.col("new_uid")).where(job.codes.has("status_uid", READY_TO_SEND) | job.codes.has("status_uid", MARK_SENT))
-    store.store_tick({"moving": left.drop("new_uid")}, job.state, tick)
+    left = after.select("change_uid", F.col("new_uid").alias("status_uid")).where(job.codes.has("status_uid", READY_TO_SEND) | job.codes.has("status_uid", MARK_SENT))
+    store.store_tick({"moving": moving.drop("status_uid").join(bounded_broadcast(left, BROADCAST_ROW_LIMIT), "change_uid")}, job.state, tick)
     count = changed.count()
     _complete(job, series, number, count)
     return count

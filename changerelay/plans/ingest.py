@@ -99,17 +99,23 @@ def ingest_tick(job: Job, envelopes: DataFrame, inbox: DataFrame, now: dt.dateti
 
 
 def written_outcomes(envelopes: DataFrame) -> DataFrame:
-    """``batch_outcomes`` written once to the shared checkpoint folder, so that no payload is decoded twice."""
+    """``batch_outcomes`` written once to the shared checkpoint folder, so that no payload is decoded twice.
+
+    Only invalid payloads are kept beside the decoded items.
+    """
     checkpoint_dir(envelopes.sparkSession)
-    return ing.batch_outcomes(envelopes).checkpoint(eager=True)
+    return ing.batch_outcomes(envelopes).withColumn("payload", F.when(~F.col("is_valid"), F.col("payload"))).checkpoint(eager=True)
 
 
 def numbered_rows(job: Job, accepted: DataFrame, inbox: DataFrame, last_seq: int | None = None) -> DataFrame:
-    """The rows of ``accepted`` that ``inbox`` lacks, with their insert numbers."""
+    """The rows of ``accepted`` that ``inbox`` lacks, with their insert numbers.
+
+    They are numbered by their places alone, so that the whole rows are shuffled once.
+    """
     if last_seq is None:
         last_seq = last_central_seq(inbox)
-    fresh = ing.new_rows(accepted, inbox, job.codes).checkpoint(eager=True)
-    return ing.resequence(fresh, last_seq).select(*APPENDED_COLUMNS)
+    places = ing.resequence(ing.new_places(accepted, inbox).checkpoint(eager=True), last_seq)
+    return ing.rows_at(accepted, places, job.codes, ("central_seq",)).select(*APPENDED_COLUMNS)
 
 
 def write_ingest_tick(tick: IngestTick, location: str, now: dt.datetime = DEFAULT_NOW, label: str | None = None) -> None:

@@ -5,12 +5,13 @@ import json
 
 from pyspark.sql import functions as F
 
+from changerelay.functions import wire as W
 from changerelay.operators import ingest as ing
 from changerelay.operators import wire
 from changerelay.plans import cycle
 from changerelay.plans import ingest as I
 from changerelay.plans.context import Job
-from changerelay.schemas import CHANGE_COLUMNS, NIL_UID, WIRE_NAME
+from changerelay.schemas import CHANGE_COLUMNS, NIL_UID, WIRE_KEYS, WIRE_NAME
 from tests.tables import STATUS, change, uid, write_tables
 
 
@@ -157,3 +158,20 @@ def test_objects_that_repeat_a_key_stay_objects_and_texts_beside_them_do_not(spa
     table = spark.createDataFrame([("b", payload)], "batch_id string, payload string")
     rows = [(r.pos, r.change_uid, r.bad_field) for r in wire.decode_changes(table).orderBy("pos").collect()]
     assert rows == [(1, uid(1, 1), None), (2, None, "element")]
+
+
+def test_one_parse_accepts_only_whole_arrays_of_objects(spark):
+    item = json.dumps(wire_item(change(1)))
+    # Payloads made up for this test: (payload, valid, read in one parse, bad field of each element)
+    cases = [
+        (f" [{item}, {item}]\n", True, True, [None, None]), (f"[{item}, null]", True, True, [None, "element"]), ("[]", True, True, []),
+        (item, True, False, [None]), (f'[{item}, "{{x"]', True, False, [None, "element"]), (f"[{item}, [1]]", True, False, [None, "element"]),
+        (f"[{item}]]", False, False, None), (f"[{item}],[{item}]", False, False, None), (f"[{item}] x", False, False, None),
+        (f"[{item}", False, False, None), (f'[{item}, {{"a": "', False, False, None), ("", False, False, None), (None, False, False, None),
+    ]
+    rows = spark.createDataFrame([(n, c[0]) for n, c in enumerate(cases)], "batch_id int, payload string")
+    whole = W.whole_objects(W.marked_objects(F.col("payload"), WIRE_KEYS), WIRE_KEYS).isNotNull().alias("once")
+    once = {r.batch_id: r.once for r in rows.select("batch_id", whole).collect()}
+    for r in wire.with_decoded_changes(rows).collect():
+        bad = None if r["items"] is None else [x.bad_field for x in r["items"]]
+        assert (r.payload, r.is_valid, once[r.batch_id], bad) == cases[r.batch_id]

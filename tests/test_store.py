@@ -42,6 +42,14 @@ def test_export_tick_retry_and_stored_statuses(spark, scratch):
     assert asked and all(final[c] == STATUS[1] for c in asked)  # the centre holds none of them
 
 
+def test_the_first_tick_reads_the_outbox_without_a_shuffle(spark, scratch):
+    folder = write_tables(spark, os.path.join(scratch, "tables"), outbox=[change(1), change(2, status=9)])
+    ready = Job(spark, folder, os.path.join(scratch, "state")).changes_at(1)
+    plan = ready._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert [r.change_uid for r in ready.collect()] == [change(1)["change_uid"]]
+
+
 def test_batch_deliver_replaces_only_its_tick(spark, scratch):
     folder = write_tables(spark, os.path.join(scratch, "tables"), outbox=[change(n) for n in range(1, 4)])
     location = os.path.join(scratch, "inbox")
